@@ -66,7 +66,7 @@ def parse_number(text: Column) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """A real calendar date written yyyy-mm-dd, else null."""
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def title_case(c: Column | str) -> Column:
