@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # The characters Python's str.isspace() accepts, as one regex class usable by Java
 # and RE2: tab..CR, the four information separators, space, NEL, NBSP, OGHAM SPACE,
@@ -86,7 +87,7 @@ def title_case(c: Column | str) -> Column:
     return F.when(col(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(fixed, ""))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     """Unicode NFKC normalization (full-width letters and spaces become ASCII)."""
     return s.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None)
