@@ -18,23 +18,22 @@ ORG = "organization_id"
 
 
 def drop_duplicate_rows(df: DataFrame, data_columns: Sequence[str], order: Sequence[str], key: Sequence[str], by=(ORG,)) -> DataFrame:
-    """Keep the first row (by `order`) of each group equal in `data_columns`; add `removed`.
+    """Keep the first row (by `order`, then `key`) of each group equal in `data_columns`; add `removed`.
 
-    Groups reduce to their first row's key map-side (`min` combines), so a group
-    holding a third of the data costs no single task; the kept rows are then
-    selected by their key with a semi-join.
+    One aggregation does it: each group keeps the smallest (order, key, rest of the
+    row) struct, which `min` combines map-side, so a group holding a third of the
+    data costs no single task and no join back is needed.
     """
     by = list(by)
-    fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)] + [F.col(c).alias(f"_k{i}") for i, c in enumerate(key)]
-    first = df.groupBy(*by, *data_columns).agg(F.min(F.struct(*fields)).alias("_first"))
-    keep = first.select(*by, *[F.col(f"_first._k{i}").alias(k) for i, k in enumerate(key)])
-    removed = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).join(
-        first.groupBy(*by).agg(F.count(F.lit(1)).alias("_groups")), by
-    ).select(*by, (F.col("_rows") - F.col("_groups")).cast("bigint").alias("removed"))
-    # Null-safe equality: a key column may hold nulls (e.g. when the key is the whole row).
-    k = keep.select(*[F.col(c).alias(f"_r_{c}") for c in [*by, *key]])
-    cond = [df[c].eqNullSafe(k[f"_r_{c}"]) for c in [*by, *key]]
-    return df.join(k, cond, "left_semi").join(removed, by)
+    rest = [c for c in df.columns if c not in by and c not in data_columns]
+    # Columns equal within a group need no ranking; the rest are ordered order, key, others.
+    ranked = list(dict.fromkeys(c for c in [*order, *key, *rest] if c not in by and c not in data_columns))
+    fields = [F.col(c).alias(f"_f{i}") for i, c in enumerate(ranked)]
+    first_row = F.min(F.struct(*fields)) if fields else F.lit(None)
+    first = df.groupBy(*by, *data_columns).agg(first_row.alias("_first"), F.count(F.lit(1)).alias("_n"))
+    kept = first.select(*by, *data_columns, *[F.col(f"_first._f{i}").alias(c) for i, c in enumerate(ranked)], "_n")
+    removed = kept.groupBy(*by).agg(F.sum(F.col("_n") - 1).cast("bigint").alias("removed"))
+    return kept.drop("_n").join(removed, by).select(*df.columns, "removed")
 
 
 def clean_name(c: Column | str, normalize: bool = True, title: bool = True) -> Column:
