@@ -55,7 +55,7 @@ def live_flat_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _live(Tables(spark, folder))
 
 
-VALID_FLAT_ROWS_SQL = f"""
+VALID_ROWS_SQL = f"""
 WITH l AS ({LIVE_FLAT_ROWS_SQL}),
 p AS (
   SELECT organization_id, import_id, seq, line_no,
@@ -75,6 +75,12 @@ SELECT * FROM t WHERE revenue IS NOT NULL AND orders IS NOT NULL AND cancelled I
 """
 
 
+VALID_FLAT_ROWS_SQL = f"""
+SELECT organization_id, import_id, line_no, sale_date, revenue, orders, cancelled, region, product, customer, rating
+FROM ({VALID_ROWS_SQL}) v
+"""
+
+
 def valid_flat_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Live lines typed leniently, keeping those with revenue, orders and cancellations."""
     return _valid(Tables(spark, folder)).drop("seq")

@@ -10,7 +10,7 @@ from bizlens.catalog import Tables
 from bizlens.functions.text import WS
 from bizlens.operators import clean, encode, flat, prepare, validate
 from bizlens.operators.validate import ColumnRule, ForeignKey, Rules
-from bizlens.plans.flat import LIVE_FLAT_ROWS_SQL, VALID_FLAT_ROWS_SQL
+from bizlens.plans.flat import LIVE_FLAT_ROWS_SQL, VALID_FLAT_ROWS_SQL, VALID_ROWS_SQL
 
 ORG = "organization_id"
 RULE_COLUMNS = list(validate.CUSTOMER_RULES.columns)
@@ -315,7 +315,7 @@ FROM v JOIN s USING (organization_id) JOIN md USING (organization_id)
 """
 
 DIRECTIONAL_FILL_SQL = f"""
-WITH v AS ({VALID_FLAT_ROWS_SQL})
+WITH v AS ({VALID_ROWS_SQL})
 SELECT organization_id, import_id, line_no, region,
        last_value(region IGNORE NULLS) OVER (PARTITION BY organization_id ORDER BY seq, line_no
                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS forward,
