@@ -15,6 +15,7 @@ from bizlens.catalog import Tables
 from bizlens.functions.numeric import sql_ratio
 from bizlens.operators import operations as ops
 from bizlens.operators import sales, timeseries
+from bizlens.session import pin
 
 ORG = "organization_id"
 
@@ -137,7 +138,9 @@ def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Headline KPIs per tenant with month and week growth."""
     t = Tables(spark, folder)
     fact = _fact(t)
-    daily = sales.daily_revenue(fact)
+    # The daily series (one row per tenant and day) feeds both growth figures; pinning it
+    # keeps the sales join from running once per figure.
+    daily = pin(sales.daily_revenue(fact))
     k = sales.kpi_totals(fact, t.sales_orders.select(ORG))
     m = timeseries.period_growth(daily, "month").select(ORG, F.col("growth_pct").alias("month_growth_pct"))
     w = timeseries.period_growth(daily, "week").select(ORG, F.col("growth_pct").alias("week_growth_pct"))
