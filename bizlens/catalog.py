@@ -19,7 +19,12 @@ LOG_TABLES = ("dataset_imports", "sales_uploads", "chat_messages")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet`; filters and projections reach the scan."""
+    """Read `<folder>/<name>.parquet`; filters and projections reach the scan.
+
+    Business dates are UTC dates, so the session is set to UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -10,6 +10,7 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -39,17 +40,16 @@ def build_session(
     return spark
 
 
-def use_checkpoint_dir(spark: SparkSession) -> str | None:
-    """Point RDD checkpoints at the folder named by `spark.checkpoint.dir`, if any."""
+def use_checkpoint_dir(spark: SparkSession) -> str:
+    """Point checkpoints at the shared folder that `spark.checkpoint.dir` names.
+
+    Where it is unset, they go below the warehouse folder, which every executor reaches too.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    if not sc.getCheckpointDir():
+        below_warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or below_warehouse)
+    return sc.getCheckpointDir()
 
 
 def pin(df: DataFrame) -> DataFrame:
@@ -58,6 +58,5 @@ def pin(df: DataFrame) -> DataFrame:
     Used where later steps read the same rows twice and must see identical values,
     and to keep recomputation short when an executor is lost.
     """
-    if not use_checkpoint_dir(df.sparkSession):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    use_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
