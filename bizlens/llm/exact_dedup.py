@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.catalog import read_table
-from bizlens.llm.cells import bitmaps, cell_count, with_membership
+from bizlens.llm.cells import bit_words, cell_count, with_membership
 from bizlens.session import pin
 
 
@@ -35,7 +35,7 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         {"cell_a": key.bitwiseAND(last_cell), "cell_b": F.shiftrightunsigned(key, 32).bitwiseAND(last_cell)}
     )
     hits = rows.select(F.explode(F.array("cell_a", "cell_b")).alias("cell")).groupBy("cell").count()
-    repeated = bitmaps(hits.where("count > 1"))
+    repeated = bit_words(hits.where("count > 1"))
     looked_up = with_membership(with_membership(rows, repeated, "cell_a", "in_a"), repeated, "cell_b", "in_b")
     maybe = looked_up.where("in_a and in_b").select("doc_id", "text_sha256")
     alone = looked_up.where("not (in_a and in_b)").select(
