@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.catalog import read_table
 from bizlens.llm.cells import bit_words, cell_count, with_membership
 from bizlens.session import pin
 
+SALTS = 64
+
 
 def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: which row of its group of equal texts stays.
@@ -37,12 +39,19 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     hits = rows.select(F.explode(F.array("cell_a", "cell_b")).alias("cell")).groupBy("cell").count()
     repeated = bit_words(hits.where("count > 1"))
     looked_up = with_membership(with_membership(rows, repeated, "cell_a", "in_a"), repeated, "cell_b", "in_b")
-    maybe = looked_up.where("in_a and in_b").select("doc_id", "text_sha256")
+    maybe = looked_up.where("in_a and in_b").select(
+        "doc_id", "text_sha256", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt")
+    )
     alone = looked_up.where("not (in_a and in_b)").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256"
     )
-    groups = maybe.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = maybe.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", "text_sha256")
+    # A group may hold a third of all rows: it is summed and joined in up to SALTS parts.
+    parts = maybe.groupBy("text_sha256", "salt").agg(F.max("doc_id").alias("top"), F.count("*").alias("rows"))
+    group = Window.partitionBy("text_sha256")
+    groups = parts.select(
+        "text_sha256", "salt", F.max("top").over(group).alias("keep_id"), F.sum("rows").over(group).alias("group_size")
+    )
+    grouped = maybe.join(groups, ["text_sha256", "salt"]).select("doc_id", "keep_id", "group_size", "text_sha256")
     return alone.unionByName(grouped).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
