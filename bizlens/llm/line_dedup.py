@@ -30,9 +30,8 @@ def half_keys(words: Column) -> Column:
 
     Lines one edit apart have the half without the edit in common.
     """
-    short, long = F.floor(F.size(words) / 2).cast("int"), F.ceil(F.size(words) / 2).cast("int")
     keys = []
-    for length in (short, long):
+    for length in (F.floor(F.size(words) / 2).cast("int"), F.ceil(F.size(words) / 2).cast("int")):
         keys.append(F.xxhash64(F.lit("first"), F.slice(words, F.lit(1), length)))
         keys.append(F.xxhash64(F.lit("last"), F.slice(words, F.size(words) - length + 1, length)))
     return F.array_distinct(F.array(*keys))
@@ -57,14 +56,14 @@ def neighbourhood(lines: DataFrame) -> DataFrame:
             link(i - 1, i).bitwiseXOR(link(i, i + 1)).bitwiseXOR(link(i - 1, i + 1)).alias("change"),
         ),
     )
-    spread = lines.select(
+    sums = lines.select(
         "at",
         F.size("words").alias("length"),
         xor(F.transform("words", lambda w, i: F.xxhash64(w, i))).alias("all"),
         xor(F.transform(F.sequence(F.lit(0), F.size("words")), lambda i: link(i - 1, i))).alias("whole_key"),
-        F.inline(without),
+        without.alias("without"),
     )
-    return spread.select(
+    return sums.select("at", "length", "all", "whole_key", F.inline("without")).select(
         "at",
         "length",
         "place",
@@ -80,7 +79,7 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     `lines` holds distinct lines as (at, words). Equal variants are joined to the earliest
     line of their key, and each such pair is verified on the words themselves.
     """
-    around = pin(neighbourhood(lines))
+    around = neighbourhood(lines)
     earliest = around.groupBy("swap_key").agg(F.min("at").alias("earlier"), F.count("*").alias("n")).where("n > 1")
     swapped = around.join(earliest.hint("rebalance"), "swap_key").where("earlier < at")
     whole = around.where("place = 0").select(F.col("at").alias("other"), F.col("whole_key").alias("drop_key"), (F.col("length") + 1).alias("length"))
@@ -101,9 +100,11 @@ def kept_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     more also goes if an earlier one is a single word edit away. Blank lines are not listed.
     """
     lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(~is_blank(F.col("line"))).withColumn("words", F.split("line", " "))
+    lines = lines.where(~is_blank(F.col("line")))
     halves = F.when(F.size("words") >= min_words, half_keys(F.col("words")))
-    seen = pin(lines.select("doc_id", "line_no", F.unhex(F.md5("line")).alias("line_key"), halves.alias("halves")))
+    seen = lines.withColumn("words", F.split("line", " ")).select(
+        "doc_id", "line_no", F.unhex(F.md5("line")).alias("line_key"), halves.alias("halves")
+    )
     first = pin(
         seen.groupBy("line_key")
         .agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.any_value("halves").alias("halves"))
@@ -115,10 +116,10 @@ def kept_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     paired = pin(half.join(shared.hint("rebalance"), "half", "left_semi").select("at").distinct())
     last_cell = cell_count(paired.count()) - 1
     cell = lambda at: F.xxhash64(at).bitwiseAND(last_cell)
-    placed = lines.select(F.struct("doc_id", "line_no").alias("at"), "words").withColumn("cell", cell(F.col("at")))
+    placed = lines.select(F.struct("doc_id", "line_no").alias("at"), "line").withColumn("cell", cell(F.col("at")))
     likely = with_membership(placed, bit_words(paired.select(cell(F.col("at")).alias("cell"))), "cell", "likely")
-    texts = likely.where("likely").select("at", "words").dropDuplicates(["at"]).join(paired, "at", "left_semi")
-    near = near_repeats(pin(texts))
+    texts = likely.where("likely").dropDuplicates(["at"]).join(paired, "at", "left_semi")
+    near = near_repeats(pin(texts.select("at", F.split("line", " ").alias("words"))))
     return (
         first.join(near, "at", "left_anti")
         .groupBy("at.doc_id")
