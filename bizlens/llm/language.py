@@ -107,12 +107,12 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Add to each row's doc_id its language, score and whether the choice is ambiguous.
+def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """Each row of `docs` as `row`, with a `guess` of language, score and ambiguity.
 
     Only the text is looked at, all of it. A null text, one without a letter, and every
-    text when there is no model get `und` and score 0. Returns doc_id, lang_pred, score,
-    ambiguous; other columns are ignored.
+    text when there is no model get `und` and score 0. The guess has lang_pred, score and
+    ambiguous. All columns of `docs` stay in `row`, whatever their names.
     """
     kind = "struct<lang_pred: string, score: double, ambiguous: boolean>"
 
@@ -132,9 +132,9 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             )
 
     unknown = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
-    guessed = F.when(F.col("lettered"), guess("text")).otherwise(unknown) if model else unknown
-    lettered = docs.select("doc_id", "text", has_letter(F.col("text")).alias("lettered"))
-    return lettered.select("doc_id", guessed.alias("guess")).select("doc_id", "guess.*")
+    guessed = F.when(F.col("lettered"), guess("row.text")).otherwise(unknown) if model else unknown
+    lettered = docs.select(F.struct("*").alias("row"), has_letter(F.col("text")).alias("lettered"))
+    return lettered.select("row", guessed.alias("guess"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -146,5 +146,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from those that are not held out."""
     docs = read_table(spark, folder, "documents")
     model = learn(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text", "lang"))
-    found = predict(docs, model)
+    found = with_language(docs.select("doc_id", "text"), model).select("row.doc_id", "guess.*")
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
