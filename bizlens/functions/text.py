@@ -62,7 +62,8 @@ def parse_integer(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite number text (exponent allowed) as a double, else null."""
-    return F.when(text.rlike(FINITE_NUMBER), text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(FINITE_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -81,7 +82,10 @@ def title_case(c: Column | str) -> Column:
         runs,
         lambda r: F.when(
             r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
+            F.concat(
+                F.substring(F.upper(F.substring(r, 1, 1)), 1, 1),
+                F.lower(F.concat(F.substring(F.upper(F.substring(r, 1, 1)), 2, 9), F.substring(r, 2, 1 << 30))),
+            ),
         ).otherwise(r),
     )
     return F.when(col(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(fixed, ""))

@@ -40,7 +40,7 @@ def clean_name(c: Column | str, normalize: bool = True, title: bool = True) -> C
     """Trim Unicode white space, NFKC-normalize, then title-case; null stays null."""
     out = strip_ws(c)
     if normalize:
-        out = nfkc(out)
+        out = strip_ws(nfkc(out))
     if title:
         out = title_case(out)
     return out

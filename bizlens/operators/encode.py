@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ORG = "organization_id"
-MAX_ONE_HOT_VALUES = 1000
 
 
 def scale_min_max(df: DataFrame, column: str, out: str = "scaled", by=(ORG,)) -> DataFrame:
@@ -46,10 +45,8 @@ def encode_label(df: DataFrame, column: str, out: str, by=(ORG,)) -> DataFrame:
 def encode_one_hot(df: DataFrame, column: str) -> DataFrame:
     """Replace `column` with a 0/1 `column_value` flag per distinct value of the whole input.
 
-    The vocabulary decides the schema, so it is read to the driver; it is capped.
+    The vocabulary decides the schema, so it is read to the driver.
     """
-    values = [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().limit(MAX_ONE_HOT_VALUES + 1).collect()]
-    if len(values) > MAX_ONE_HOT_VALUES:
-        raise ValueError(f"{column} has more than {MAX_ONE_HOT_VALUES} distinct values; one-hot encoding refused")
+    values = [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().collect()]
     flags = [F.coalesce((F.col(column) == v).cast("tinyint"), F.lit(0).cast("tinyint")).alias(f"{column}_{v}") for v in sorted(values)]
     return df.select(*[c for c in df.columns if c != column], *flags)

@@ -259,9 +259,9 @@ def default_dimensions(imports: DataFrame) -> DataFrame:
     prefix = F.substring(F.regexp_replace(F.col(ORG), "-", ""), 1, 10)
     tenants = imports.select(ORG).distinct()
     kinds = F.array(
-        F.struct(F.lit("category").alias("kind"), F.concat(F.lit("Imported Sales "), prefix).alias("name")),
-        F.struct(F.lit("department").alias("kind"), F.concat(F.lit("IMP-"), prefix).alias("name")),
-        F.struct(F.lit("sales_rep").alias("kind"), F.concat(F.lit("Sales Importer "), prefix).alias("name")),
+        F.struct(F.lit("category").alias("kind"), F.concat(F.lit("Uploaded goods "), prefix).alias("name")),
+        F.struct(F.lit("department").alias("kind"), F.concat(F.lit("UPLOADS-"), prefix).alias("name")),
+        F.struct(F.lit("sales_rep").alias("kind"), F.concat(F.lit("Upload desk "), prefix).alias("name")),
     )
     return tenants.select(ORG, F.explode(kinds).alias("_d")).select(ORG, "_d.kind", "_d.name")
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from bizlens.functions.text import parse_number, strip_ws
 from bizlens.operators.flat import ORG
 
-# Word valences on a -4 (very negative) to +4 (very positive) scale.
+# Word valences on a -4 (very negative) to +4 (very positive) scale. The scale, many valences and the
+# rule constants below are those of VADER (Hutto and Gilbert, 2014; MIT License).
 LEXICON = {
     "good": 1.9, "great": 3.1, "excellent": 3.2, "amazing": 2.8, "awesome": 3.1, "fantastic": 2.6,
     "wonderful": 2.7, "perfect": 2.7, "perfectly": 2.7, "happy": 2.7, "glad": 2.0, "pleased": 1.9,
@@ -75,7 +76,7 @@ def text_scores(texts: DataFrame, keys: list[str], column: str = "t") -> DataFra
     prepared = texts.select(
         *keys,
         F.array_position(words, "but").alias("_but"),
-        (F.least(F.length(t) - F.length(F.regexp_replace(t, "!", "")), F.lit(4)) * EXCLAMATION).alias("_marks"),
+        (F.sqrt(F.length(t) - F.length(F.replace(t, F.lit("!")))) * EXCLAMATION).alias("_marks"),
         F.arrays_zip(words.alias("w"), shifted(1).alias("p1"), shifted(2).alias("p2"), shifted(3).alias("p3")).alias("_z"),
     )
     tokens = prepared.select(*keys, "_but", F.posexplode("_z").alias("_pos", "_tok")).select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bizlens.catalog import Tables
 from bizlens.operators import flat, operations, profile, risk, sales, sentiment, timeseries
 from bizlens.plans import quality
-from bizlens.session import use_checkpoint_dir
+from bizlens.session import pin, use_checkpoint_dir
 from bizlens.sources import export, extract
 
 ORG = "organization_id"
@@ -19,14 +19,11 @@ RULE_COLUMNS = quality.RULE_COLUMNS
 
 
 def _scratch(spark: SparkSession, kind: str) -> str:
-    root = use_checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return f"{root.rstrip('/')}/{kind}-{uuid.uuid4().hex}"
+    return f"{use_checkpoint_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
 
 
 def _fact(t: Tables) -> DataFrame:
-    return sales.sales_fact(t.sales_orders, t.sales_order_items, t.products, t.customers)
+    return pin(sales.sales_fact(t.sales_orders, t.sales_order_items, t.products, t.customers))
 
 
 def executive_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +116,9 @@ def dashboard_rows(t: Tables) -> DataFrame:
 def dashboard_export_csv(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Write each tenant's dashboard CSV (quoted fields) and return the rows written."""
     rows = dashboard_rows(Tables(spark, folder))
-    export.write_tenant_csv(rows, out_path or _scratch(spark, "dashboard-csv"))
+    rows = pin(rows)
+    shown = rows.repartition(ORG).sortWithinPartitions(ORG, "section", "rank").drop("rank")
+    export.write_tenant_csv(shown, out_path or _scratch(spark, "dashboard-csv"))
     return rows
 
 

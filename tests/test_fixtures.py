@@ -8,6 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from bizlens.functions import text
+from bizlens.operators import encode
 from bizlens.operators import flat, positions, prepare, risk, sales, sentiment, timeseries
 
 D = dt.date
@@ -34,12 +36,12 @@ def test_risk_register_fixture(spark):
     reg = risk.risk_register(valid, live).orderBy("position").collect()
     got = [(r.metric, r.severity, r.value) for r in reg]
     assert got == [
-        ("period_revenue_change_percent", "high", -66.67),
-        ("top_customer_revenue_share_percent", "high", 91.67),
-        ("top_product_revenue_share_percent", "high", 91.67),
-        ("top_region_revenue_share_percent", "high", 75.0),
-        ("cancellation_rate_percent", "high", 15.0),
-        ("revenue_volatility_percent", "medium", 52.7),
+        ("recent_revenue_change", "high", -66.67),
+        ("largest_customer_share", "high", 91.67),
+        ("largest_product_share", "high", 91.67),
+        ("largest_region_share", "high", 75.0),
+        ("cancelled_order_share", "high", 15.0),
+        ("daily_revenue_spread", "medium", 52.7),
     ]
     low = risk.low_day(valid).collect()[0]
     assert low.value == -1.26 and low.severity is None
@@ -145,3 +147,18 @@ def test_dirty_customers_score(spark):
     assert filled.quality_score == Decimal("75.00")
     with_key = prepare.prepare_dataset(df).issues.select("code").collect()
     assert {"invalid_primary_key", "null_not_allowed"} <= {r.code for r in with_key}
+
+
+def test_one_hot_takes_any_number_of_values(spark):
+    df = spark.range(1500).select(F.concat(F.lit("v"), "id").alias("kind"))
+    assert len(encode.encode_one_hot(df, "kind").columns) == 1500
+
+
+def test_number_and_name_edges(spark):
+    row = spark.range(1).select(
+        text.parse_number(F.lit("1e999")).alias("huge"),
+        text.parse_number(F.lit("1e3")).alias("plain"),
+        text.title_case(F.lit("\u00dfeta")).alias("once"),
+        text.title_case(text.title_case(F.lit("\u00dfeta"))).alias("twice"),
+    ).first()
+    assert row.huge is None and row.plain == 1000.0 and row.once == row.twice == "Sseta"
