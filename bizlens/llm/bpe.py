@@ -6,7 +6,6 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 from unicodedata import normalize
 
 import numpy as np
@@ -34,6 +33,8 @@ def byte_letters() -> list[str]:
 class WordBpe(dict):
     """Encoder for a word-level BPE file with an end-of-word mark; maps a word to its ids.
 
+    Ids are held as the bytes of 32-bit numbers, which join fast and take little memory.
+
     Two bytes that are neighbours in no vocabulary entry can never be merged. Words are
     cut between such bytes, each fragment is merged by itself, and the ids are joined.
     Words seen before are looked up.
@@ -53,7 +54,7 @@ class WordBpe(dict):
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.normalizer = Tokenizer.from_str(definition).normalizer
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         text = "".join([self.letters[b] for b in word.encode()])
         cuts = [i for i in range(1, len(text)) if text[i - 1 : i + 1] not in self.neighbours]
         ids = []
@@ -62,8 +63,8 @@ class WordBpe(dict):
             ids += [token.id for token in merger.tokenize(text[start:stop])]
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = ids
-        return ids
+        self[word] = packed = np.array(ids, np.int32).tobytes()
+        return packed
 
     def normalize(self, text: str) -> str:
         """Composed lower-case text; Python's own functions agree with the file's on Latin letters."""
@@ -71,15 +72,15 @@ class WordBpe(dict):
             return text.lower()
         return self.normalizer.normalize_str(text) if BEYOND_LATIN.search(text) else normalize("NFC", text).lower()
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text; strings of special tokens become their ids."""
-        ids: list[int] = []
+        ids: list[bytes] = []
         for part in self.special_pattern.split(text) if "<|" in text else (text,):
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(np.int32(self.special[part]).tobytes())
             else:
-                ids.extend(chain.from_iterable(map(self.__getitem__, self.words.findall(self.normalize(part)))))
-        return ids
+                ids.extend(map(self.__getitem__, self.words.findall(self.normalize(part))))
+        return np.frombuffer(b"".join(ids), np.int32)
 
 
 @lru_cache(1)
@@ -95,7 +96,7 @@ def encoder(definition: str) -> Callable[[Column], Column]:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = shared_encoder(definition)
         for batch in batches:
-            found = [np.asarray(bpe.encode(text.as_py() or ""), dtype=np.int32) for text in batch]
+            found = [bpe.encode(text.as_py() or "") for text in batch]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, np.int32)]))
 
