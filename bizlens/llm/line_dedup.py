@@ -16,6 +16,11 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
+def word_count(line: Column) -> Column:
+    """Words of a line, as set apart by single spaces."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+
+
 def within_one_edit(a: Column, b: Column) -> Column:
     """Whether two word lists differ by at most one word replaced, added or left out."""
     pairs = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
@@ -25,16 +30,17 @@ def within_one_edit(a: Column, b: Column) -> Column:
     return (first == 0) | (rest(a, first + skip_a) == rest(b, first + skip_b))
 
 
-def half_keys(words: Column) -> Column:
-    """Hashes of the first and the last half of a line, for both ways to halve it.
+def half_keys(line: Column, words: Column) -> Column:
+    """Hashes of the first and the last half of a line of `words` words.
 
-    Lines one edit apart have the half without the edit in common.
+    Lines one edit apart have the half without the edit in common. An odd number of words
+    is halved both ways. Halves are cut from the line as a string, which takes less time
+    than lists of words.
     """
-    keys = []
-    for length in (F.floor(F.size(words) / 2).cast("int"), F.ceil(F.size(words) / 2).cast("int")):
-        keys.append(F.xxhash64(F.lit("first"), F.slice(words, F.lit(1), length)))
-        keys.append(F.xxhash64(F.lit("last"), F.slice(words, F.size(words) - length + 1, length)))
-    return F.array_distinct(F.array(*keys))
+    half = F.shiftright(words, 1)
+    lengths = (half, F.when(words % 2 == 1, half + 1))
+    part = lambda length: F.xxhash64(F.signum(length), F.call_function("substring_index", line, F.lit(" "), length))
+    return F.array_compact(F.array(*[F.when(n.isNotNull(), part(side * n)) for n in lengths for side in (1, -1)]))
 
 
 def neighbourhood(lines: DataFrame) -> DataFrame:
@@ -79,7 +85,7 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     `lines` holds distinct lines as (at, words). Equal variants are joined to the earliest
     line of their key, and each such pair is verified on the words themselves.
     """
-    around = neighbourhood(lines)
+    around = pin(neighbourhood(lines))
     earliest = around.groupBy("swap_key").agg(F.min("at").alias("earlier"), F.count("*").alias("n")).where("n > 1")
     swapped = around.join(earliest.hint("rebalance"), "swap_key").where("earlier < at")
     whole = around.where("place = 0").select(F.col("at").alias("other"), F.col("whole_key").alias("drop_key"), (F.col("length") + 1).alias("length"))
@@ -101,8 +107,8 @@ def kept_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(~is_blank(F.col("line")))
-    halves = F.when(F.size("words") >= min_words, half_keys(F.col("words")))
-    seen = lines.withColumn("words", F.split("line", " ")).select(
+    halves = F.when(F.col("words") >= min_words, half_keys(F.col("line"), F.col("words")))
+    seen = lines.withColumn("words", word_count(F.col("line"))).select(
         "doc_id", "line_no", F.unhex(F.md5("line")).alias("line_key"), halves.alias("halves")
     )
     first = pin(
