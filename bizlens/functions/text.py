@@ -24,6 +24,7 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 FINITE_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 
 
 def col(c: Column | str) -> Column:
@@ -71,6 +72,20 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def parse_utc_time(text: Column) -> Column:
+    """An ISO date with an optional time as a timestamp, in UTC unless it names an offset; else null."""
+    full = F.when(text.rlike(ISO_DATE), F.concat(text, F.lit("T00:00:00"))).otherwise(
+        F.regexp_replace(text, r"([T ][0-9]{2}:[0-9]{2})(?=$|Z|[+-])", "$1:00")
+    )
+    zoned = F.when(full.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), full).otherwise(F.concat(full, F.lit("Z")))
+    return F.when(full.rlike(ISO_TIME), zoned.try_cast("timestamp"))
+
+
+def parse_money(text: Column) -> Column:
+    """The amount in a text with currency signs, separators or unit names around it, else null."""
+    return parse_decimal(F.regexp_replace(text, r"[^0-9.\-]", ""))
+
+
 def title_case(c: Column | str) -> Column:
     """Upper-case every letter that follows a non-letter and lower-case the rest.
 

@@ -12,7 +12,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bizlens.functions.text import canonical_email, canonical_phone, nfkc, strip_ws, title_case
+from bizlens.functions.text import (
+    canonical_email, canonical_phone, nfkc, parse_iso_date, parse_money, parse_utc_time, strip_ws, title_case,
+)
 
 ORG = "organization_id"
 
@@ -103,6 +105,14 @@ def fill_constant(df: DataFrame, column: str, value: Any) -> DataFrame:
     return df.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
 
 
+def type_texts(df: DataFrame, dates: Sequence[str] = (), times: Sequence[str] = (), money: Sequence[str] = ()) -> DataFrame:
+    """Replace date, date-time and money texts by typed values; what can't be read becomes null."""
+    typed = {c: parse_iso_date(strip_ws(c)) for c in dates}
+    typed |= {c: parse_utc_time(strip_ws(c)) for c in times}
+    typed |= {c: parse_money(F.col(c)) for c in money}
+    return df.withColumns(typed)
+
+
 def value_counts(df: DataFrame, column: str, by=(ORG,)) -> DataFrame:
     return df.where(F.col(column).isNotNull()).groupBy(*by, F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
 
@@ -145,16 +155,19 @@ def directional_fill(df: DataFrame, column: str, order: Sequence[str], by=(ORG,)
     cw = [*by, major, "_chunk"]
     inside = Window.partitionBy(*cw).orderBy(minor)
     d = d.withColumn("_fwd", F.last(column, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-    d = d.withColumn("_bwd", F.first(column, ignorenulls=True).over(inside.rowsBetween(0, Window.unboundedFollowing)))
+    # A running `last` in descending order takes linear time; a frame that ends at the last row is evaluated anew for each row.
+    upward = Window.partitionBy(*cw).orderBy(F.col(minor).desc())
+    d = d.withColumn("_bwd", F.last(column, ignorenulls=True).over(upward.rowsBetween(Window.unboundedPreceding, 0)))
     summary = d.groupBy(*cw).agg(
         F.max_by(column, F.when(F.col(column).isNotNull(), F.col(minor))).alias("_last"),
         F.min_by(column, F.when(F.col(column).isNotNull(), F.col(minor))).alias("_first"),
     )
     across = Window.partitionBy(*by).orderBy(major, "_chunk")
+    back = Window.partitionBy(*by).orderBy(F.col(major).desc(), F.col("_chunk").desc())
     summary = summary.select(
         *cw,
         F.last("_last", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_fwd"),
-        F.first("_first", ignorenulls=True).over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_carry_bwd"),
+        F.last("_first", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_bwd"),
     )
     out = d.join(summary, cw)
     return out.withColumn("forward", F.coalesce(F.col("_fwd"), F.col("_carry_fwd"))).withColumn(

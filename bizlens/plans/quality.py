@@ -246,6 +246,14 @@ def text_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def date_money_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates and amounts of the live sales lines as typed values, null where unreadable."""
+    lines = _live(Tables(spark, folder)).select(
+        ORG, "import_id", "line_no", F.col("Date").alias("sale_date"), F.col("Revenue").alias("revenue")
+    )
+    return clean.type_texts(lines, dates=["sale_date"], money=["revenue"])
+
+
 def missing_row_drop(spark: SparkSession, folder: str) -> DataFrame:
     """Valid flat rows with a customer; `dropped` counts each tenant's removed rows."""
     v = flat.valid_flat_rows(_live(Tables(spark, folder)))
@@ -288,6 +296,15 @@ d AS (SELECT organization_id, count(*) FILTER (WHERE k > 1)::BIGINT AS removed F
 SELECT organization_id, import_id, line_no, {_DATA}, removed FROM r JOIN d USING (organization_id) WHERE k = 1
 """
 
+DATE_MONEY_CLEANING_SQL = f"""
+WITH l AS ({LIVE_FLAT_ROWS_SQL}),
+t AS (SELECT *, {_strip('Date')} AS day, regexp_replace(Revenue, '[^0-9.-]', '', 'g') AS amount FROM l)
+SELECT organization_id, import_id, line_no,
+       CASE WHEN regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast(day AS DATE) END AS sale_date,
+       CASE WHEN regexp_full_match(amount, '-?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN try_cast(amount AS DECIMAL(38, 6)) END AS revenue
+FROM t
+"""
+
 MISSING_ROW_DROP_SQL = f"""
 WITH v AS ({VALID_FLAT_ROWS_SQL}),
 d AS (SELECT organization_id, count(*) FILTER (WHERE customer IS NULL)::BIGINT AS dropped FROM v GROUP BY 1)

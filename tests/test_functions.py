@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.numeric import ratio
 from bizlens.functions.text import canonical_phone, parse_decimal, parse_integer, parse_iso_date, strip_currency, strip_ws, title_case
+from bizlens.operators.clean import type_texts
 
 
 def test_ratio_rounds_half_even_exactly(spark):
@@ -48,3 +49,18 @@ def test_parsers(spark):
         (None, None, None),
         (Decimal("7.000000"), -2, __import__("datetime").date(2026, 1, 5)),
     ]
+
+
+def test_typed_dates_times_and_money(spark):
+    rows = [
+        (" 2025-02-28 ", "2025-01-02", "$1,200.50"),
+        ("2025-02-30", "2025-01-02T03:04:05+01:00", "1200.50 USD"),
+        ("02/03/2025", "2025-01-02 03:04", "-$5"),
+        (None, "soon", "3-4"),
+        ("", None, "n/a"),
+    ]
+    typed = type_texts(spark.createDataFrame(rows, "d string, t string, m string"), ["d"], ["t"], ["m"])
+    found = typed.select(F.col("d").cast("string"), F.unix_timestamp("t"), "m").collect()
+    assert [r[0] for r in found] == ["2025-02-28", None, None, None, None]
+    assert [r[1] for r in found] == [1735776000, 1735783445, 1735787040, None, None]
+    assert [r[2] for r in found] == [Decimal("1200.50"), Decimal("1200.50"), Decimal("-5"), None, None]
