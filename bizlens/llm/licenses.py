@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +69,22 @@ def word_pairs(found: Column) -> Column:
     return F.array_distinct(pairs)
 
 
+def telling_words(templates: list[tuple[str, str]], similarity: float) -> list[str]:
+    """Words of which every passage that is alike enough to some template holds at least one.
+
+    A Dice coefficient of s leaves out at most the share (2 - 2s) / (2 - s) of a template's
+    pairs, so one of any greater number of its pairs must be there, with both of its words.
+    """
+    telling: list[str] = []
+    for _, text in templates:
+        found = re.findall(r"[^\W_]+", text.lower())
+        longest = [max(pair, key=len) for pair in dict.fromkeys(zip(found, found[1:]))]
+        needed = int(len(longest) * (2 - 2 * similarity) / (2 - similarity) + 1e-9) + 1
+        longest.sort(key=lambda word: (not any(known in word for known in telling), -len(word)))
+        telling += [word for word in dict.fromkeys(longest[:needed]) if not any(known in word for known in telling)]
+    return telling
+
+
 def templates_by_size(spark: SparkSession, templates: list[tuple[str, str]], similarity: float) -> DataFrame:
     """For each number of word pairs the templates that a passage of that size can reach.
 
@@ -102,8 +120,12 @@ def find_licenses(
     whole = F.struct(F.lit(None).cast("int").alias("line_no"), F.col("text").alias("passage"))
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("passage")))
     passages = F.when(F.size(lines) > 1, F.concat(lines, F.array(whole))).otherwise(lines)
+    telling = telling_words(templates, similarity)
+    holds_one = lambda text: reduce(or_, [F.contains(F.lower(text), F.lit(word)) for word in telling], F.lit(False))
     paired = (
-        docs.select("doc_id", F.inline(passages))
+        docs.where(holds_one("text"))
+        .select("doc_id", F.inline(passages))
+        .where(holds_one("passage"))
         .withColumn("words", words(F.col("passage")))
         .select("doc_id", "line_no", word_pairs(F.col("words")).alias("pairs"))
         .withColumn("pair_count", F.size("pairs"))
