@@ -108,8 +108,9 @@ def find_licenses(
 ) -> DataFrame:
     """The licence that each passage names, where its word pairs are alike enough to a template's.
 
-    Passages are the lines of a text and, if it has several, the text as a whole. A passage
-    meets only templates whose size lets the Dice coefficient reach `similarity`; of those
+    Passages are the lines of a text and, if it has several, the text as a whole. Those that
+    hold none of the templates' telling words can't match and are passed over. A passage meets
+    only templates whose size lets the Dice coefficient reach `similarity`; of those
     that do, the most alike wins, and the first listed on a tie. Null, empty and one-word
     texts match nothing.
 
