@@ -1,4 +1,4 @@
-"""Connected components of large graphs by repeated random contraction."""
+"""Connected components of large graphs by turning them into stars."""
 
 from __future__ import annotations
 
@@ -11,28 +11,24 @@ from bizlens.session import pin
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of each node of `edges` (a, b): node, component (its smallest node).
 
-    In each step every node joins its neighbour with the smallest random rank, if that is
-    below its own, and the edges between joined nodes become loops and go. The rank order is
-    drawn anew each time, so a fixed share of the nodes goes in each step, on long chains as
-    well, and the number of steps grows with the logarithm of the size. Loops and repeated
-    edges are harmless; edges with a null end are ignored.
+    Each step ties the larger neighbours of every node to its smallest neighbour, and then
+    the smaller ones. Stars around their smallest node stay as they are, so groups that
+    arrive as stars take a step or two, and long chains a number of steps that grows with
+    the logarithm of their length. Only the edges are written between steps. Loops and
+    repeated edges are harmless; edges with a null end are ignored.
     """
     edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a is not null and b is not null")
-    place = pin(edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("now", F.col("node")))
-    left = pin(edges.where("a <> b").distinct())
-    step = 0
-    while not left.isEmpty():
-        rank = lambda node: F.struct(F.xxhash64(F.lit(step), node), F.col(node))
-        both = left.union(left.select("b", "a"))
-        joined = both.groupBy("a").agg(F.min(rank("b")).alias("best"))
-        joined = pin(joined.where(F.col("best") < rank("a")).select("a", F.col("best.b").alias("to")))
-        to_a = joined.withColumnRenamed("to", "to_a")
-        to_b = joined.select(F.col("a").alias("b"), F.col("to").alias("to_b"))
-        moved = left.join(to_a, "a", "left").join(to_b, "b", "left")
-        left = pin(
-            moved.select(F.coalesce("to_a", "a").alias("a"), F.coalesce("to_b", "b").alias("b")).where("a <> b").distinct()
-        )
-        place = place.join(joined.withColumnRenamed("a", "now"), "now", "left")
-        place = pin(place.select("node", F.coalesce("to", "now").alias("now")))
-        step += 1
-    return place.join(place.groupBy("now").agg(F.min("node").alias("component")), "now").select("node", "component")
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ties = edges.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    ties, before = pin(ties.distinct()), None
+    digest = (F.count("*"), F.bit_xor(F.xxhash64("high", "low")))
+    while (now := ties.agg(*digest).first()) != before:
+        before = now
+        lowest = ties.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
+        up = ties.join(lowest.hint("rebalance"), "low", "left")
+        up = up.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+        lowest = up.groupBy("high").agg(F.min("low").alias("lowest"))
+        down = up.join(lowest.hint("rebalance"), "high")
+        ties = pin(down.select(F.explode(F.array("high", "low")).alias("high"), F.col("lowest").alias("low")).where("high <> low").distinct())
+    found = nodes.join(ties, F.col("node") == F.col("high"), "left")
+    return found.select("node", F.coalesce("low", "node").alias("component"))
