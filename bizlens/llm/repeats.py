@@ -7,10 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.catalog import read_table
+from bizlens.llm.cells import bit_words, cell_count, with_membership
 from bizlens.session import pin
 
 LENGTH = 100
@@ -103,12 +104,14 @@ def stretches(text: bytes) -> np.ndarray:
     seeds = (sums[SEED:] - sums[:-SEED]) * inverse[: len(letters) - SEED + 1]
     seeds = (seeds ^ (seeds >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     seeds ^= seeds >> np.uint64(29)
-    lowest, at, width, wanted = seeds, np.arange(len(seeds)), 1, LENGTH - SEED + 1
+    # The upper half of the hash decides, and on a tie the place, held in the lower half.
+    places = np.arange(len(seeds), dtype=np.uint64)
+    lowest, width, wanted = (seeds & np.uint64(0xFFFFFFFF00000000)) | places, 1, LENGTH - SEED + 1
     while width < wanted:
         shift = min(width, wanted - width)
-        later = lowest[shift:] < lowest[:-shift]
-        lowest, at = np.where(later, lowest[shift:], lowest[:-shift]), np.where(later, at[shift:], at[:-shift])
+        lowest = np.minimum(lowest[shift:], lowest[:-shift])
         width += shift
+    at = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     windows = np.diff(np.append(starts, count))
     whole = (sums[starts + windows + LENGTH - 1] - sums[starts]) * inverse[starts]
@@ -187,7 +190,8 @@ def remove_repeats(docs: DataFrame, task_passages: int = 2000) -> DataFrame:
     """Remove every byte covered by a 100-byte string that also starts earlier.
 
     Earlier means a smaller doc_id, or the same document and a smaller start. Matches never
-    cross documents. Stretches of equal content are settled by their hashes. Where stretches
+    cross documents. Only stretches whose anchor occurs again are kept for comparison; a filter
+    of bounded size spares most others the shuffle. Equal content is settled by hashes. Where stretches
     share an anchor but not all their content, the first of each content is cut out of its
     text, and a suffix array over the passages of a few anchors finds the equal windows.
 
@@ -198,12 +202,18 @@ def remove_repeats(docs: DataFrame, task_passages: int = 2000) -> DataFrame:
     texts = docs.select("doc_id", "text")
     known = texts.where("doc_id is not null and text is not null")
     listed = known.mapInArrow(list_stretches, "doc_id long, start long, windows long, anchor long, content long")
+    repeated = pin(listed.groupBy("anchor").count().where("count > 1").select("anchor"))
+    last_cell = cell_count(repeated.count()) - 1
+    cell = F.col("anchor").bitwiseAND(last_cell)
+    likely = with_membership(listed.withColumn("cell", cell), bit_words(repeated.select(cell.alias("cell"))), "cell", "likely")
+    shared = pin(likely.where("likely").drop("cell", "likely").join(repeated.hint("rebalance"), "anchor"))
     place = F.struct("doc_id", "start")
-    firsts = listed.groupBy("anchor", "content").agg(
+    firsts = shared.groupBy("anchor", "content").agg(
         F.min(place).alias("first"), F.any_value("windows").alias("windows"), F.count("*").alias("times")
     )
-    firsts = pin(firsts.withColumn("contents", F.count("*").over(Window.partitionBy("anchor"))).where("times > 1 or contents > 1"))
-    again = listed.join(firsts.where("times > 1").select("anchor", "content", "first").hint("rebalance"), ["anchor", "content"])
+    contents = shared.select("anchor", "content").distinct().groupBy("anchor").agg(F.count("*").alias("contents"))
+    firsts = pin(firsts.join(contents.hint("rebalance"), "anchor"))
+    again = shared.join(firsts.where("times > 1").select("anchor", "content", "first").hint("rebalance"), ["anchor", "content"])
     again = again.where(place != F.col("first")).select("doc_id", "start", "windows")
     mixed = firsts.where("contents > 1").select("first.doc_id", F.struct("first.start", "windows", "anchor").alias("part"))
     parts = mixed.groupBy("doc_id").agg(F.collect_list("part").alias("parts"))
