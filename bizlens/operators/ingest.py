@@ -150,15 +150,20 @@ def preview_files(uploads: DataFrame, imports: DataFrame, n: int = 5, max_rows:
     )
 
 
-def replay(uploads: DataFrame, imports: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines that replaying every tenant's imports leaves in the business model.
+def screened_verdicts(uploads: DataFrame, imports: DataFrame) -> DataFrame:
+    """Line verdicts of the files that pass the screening; the lines of others are never parsed."""
+    passed = screen_files(imports).where("accepted").select("import_id")
+    return row_verdicts(uploads.join(passed, "import_id", "left_semi"))
+
+
+def import_outcomes(verdicts: DataFrame, imports: DataFrame, orders: DataFrame) -> DataFrame:
+    """What becomes of each file when every tenant's imports run in order.
 
-    Returns the public columns plus `_created_at`, the import's creation time,
-    for callers that need import order.
+    One row per import: its line counts and first bad line, the screening `reason`,
+    `_applied`, `_live` (not emptied by a later replace) and `_base_survives`.
     """
-    verdicts = row_verdicts(uploads)
-    fv = file_verdicts(uploads, imports, verdicts).select("import_id", "file_ok", "accepted_lines")
-    screen = screen_files(imports).select("import_id", "accepted")
+    fv = file_verdicts(verdicts, imports, verdicts).drop(ORG)
+    screen = screen_files(imports).select("import_id", "accepted", "reason")
     files = imports.select(ORG, F.col("id").alias("import_id"), "mode", "created_at").join(fv, "import_id").join(screen, "import_id")
     ok = F.col("file_ok") & F.col("accepted")
     files = files.withColumn("_ok", ok).withColumn("_adds", F.col("accepted_lines") > 0)
@@ -177,9 +182,18 @@ def replay(uploads: DataFrame, imports: DataFrame, orders: DataFrame, customers:
     initial_ok = (F.col("mode") == "initial") & ~F.col("_start_full") & (F.col("_first_data").isNull() | (F.col("_pos") <= F.col("_first_data")))
     applied = F.col("_ok") & (F.col("mode").isin("append", "replace") | initial_ok)
     files = files.withColumn("_applied", applied).withColumn("_last_seg", F.max("_seg").over(Window.partitionBy(ORG)))
-    live = files.where(F.col("_applied") & (F.col("_seg") == F.col("_last_seg"))).select(
-        ORG, "import_id", F.col("created_at").alias("_created_at"), (F.col("_last_seg") == 0).alias("_base_survives")
+    return files.withColumn("_live", F.col("_applied") & (F.col("_seg") == F.col("_last_seg"))).withColumn(
+        "_base_survives", F.col("_last_seg") == 0
     )
+
+
+def order_lines(verdicts: DataFrame, outcomes: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines of the live files.
+
+    Holds the public columns plus `_created_at`, the import's creation time, and
+    `_base_survives`, for callers that need import order or the earlier records.
+    """
+    live = outcomes.where("_live").select(ORG, "import_id", F.col("created_at").alias("_created_at"), "_base_survives")
     lines = verdicts.where(F.col("verdict") == "accepted").join(live, [ORG, "import_id"])
     quantity = (F.col("orders") - F.col("cancelled")).cast("bigint")
     lines = lines.withColumn("quantity", quantity).withColumn(
@@ -217,6 +231,65 @@ def replay(uploads: DataFrame, imports: DataFrame, orders: DataFrame, customers:
     )
 
 
+def replay(uploads: DataFrame, imports: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines that running every tenant's imports in order leaves in the business model."""
+    verdicts = screened_verdicts(uploads, imports)
+    return order_lines(verdicts, import_outcomes(verdicts, imports, orders), customers, products)
+
+
+def quarantined_lines(verdicts: DataFrame) -> DataFrame:
+    """Bad lines with their file, line number and error."""
+    return verdicts.where(F.col("verdict").isin(*ERRORS)).select(ORG, "import_id", "line_no", F.col("verdict").alias("error"))
+
+
+def import_log(outcomes: DataFrame) -> DataFrame:
+    """One row per import: completed or failed, its row counts, and why it failed."""
+    error = F.when(~F.col("accepted"), F.concat(F.lit("file: "), "reason"))
+    error = error.when(F.col("rows") == 0, "no lines").when(F.col("error_lines") > 0, F.concat(F.lit("line "), "first_error_line", F.lit(": "), "first_error"))
+    return outcomes.select(
+        ORG,
+        "import_id",
+        "mode",
+        F.when(F.col("_applied"), "completed").otherwise("failed").alias("status"),
+        F.col("rows").alias("total_rows"),
+        F.when(F.col("_applied"), F.col("accepted_lines")).otherwise(0).alias("imported_rows"),
+        "skipped_lines",
+        "error_lines",
+        F.when(~F.col("_applied"), F.coalesce(error, F.lit("tenant already has data"))).alias("error"),
+    )
+
+
+def _record_id(kind: str, *keys: str) -> Column:
+    """The same record gets the same id whenever an import runs again."""
+    return F.md5(F.to_json(F.array(F.lit(kind), *[F.col(k).cast("string") for k in keys])).cast("binary"))
+
+
+def business_records(lines: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """Customers, products, orders and order items that `lines` add: one order per line.
+
+    Orders refer to a stored customer or product of the same name where it survives.
+    """
+    stored_customers = customers.groupBy(ORG, F.col("company_name").alias("customer_name")).agg(F.min("id").alias("_customer"))
+    stored_products = products.groupBy(ORG, F.col("name").alias("product_name")).agg(F.min("id").alias("_product"))
+    sold = lines.join(stored_customers, [ORG, "customer_name"], "left").join(stored_products, [ORG, "product_name"], "left")
+    kept = lambda stored: F.when(F.col("_base_survives"), F.col(stored))
+    order_id = _record_id("order", "import_id", "line_no")
+    return {
+        "customers": imported_customers(lines, customers).withColumn("id", _record_id("customer", ORG, "company_name")),
+        "products": imported_products(lines, products).withColumn("id", _record_id("product", ORG, "name")),
+        "sales_orders": sold.select(
+            order_id.alias("id"), ORG, "import_id", "line_no", "order_date",
+            F.coalesce(kept("_customer"), _record_id("customer", ORG, "customer_name")).alias("customer_id"),
+            F.lit("completed").alias("status"), F.lit("USD").alias("currency"),
+        ),
+        "sales_order_items": sold.select(
+            _record_id("item", "import_id", "line_no").alias("id"), ORG, "import_id", order_id.alias("sales_order_id"),
+            F.coalesce(kept("_product"), _record_id("product", ORG, "product_name")).alias("product_id"),
+            "quantity", "unit_price", F.lit(0).cast("decimal(14,2)").alias("discount_amount"),
+        ),
+    }
+
+
 PUBLIC_LINE_COLUMNS = (
     ORG, "import_id", "line_no", "order_date", "customer_name", "customer_region", "product_name", "quantity",
     "unit_price", "unit_cost", "line_revenue",

@@ -3,25 +3,19 @@ intelligence, dashboard CSV, prepared-row export, and tenant extracts."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.catalog import Tables
 from bizlens.operators import flat, operations, profile, risk, sales, sentiment, timeseries
 from bizlens.plans import quality
-from bizlens.session import pin, use_checkpoint_dir
+from bizlens.session import new_folder, pin
 from bizlens.sources import export, extract
 
 ORG = "organization_id"
 RULE_COLUMNS = quality.RULE_COLUMNS
 
 
-def _scratch(spark: SparkSession, kind: str) -> str:
-    return f"{use_checkpoint_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
-
-
 def _fact(t: Tables) -> DataFrame:
     return pin(sales.sales_fact(t.sales_orders, t.sales_order_items, t.products, t.customers))
 
@@ -118,7 +112,7 @@ def dashboard_export_csv(spark: SparkSession, folder: str, out_path: str | None
     rows = dashboard_rows(Tables(spark, folder))
     rows = pin(rows)
     shown = rows.repartition(ORG).sortWithinPartitions(ORG, "section", "rank").drop("rank")
-    export.write_tenant_csv(shown, out_path or _scratch(spark, "dashboard-csv"))
+    export.write_tenant_csv(shown, out_path or new_folder(spark, "dashboard-csv"))
     return rows
 
 
@@ -188,7 +182,7 @@ def dataset_intelligence(spark: SparkSession, folder: str) -> DataFrame:
 def cleaned_rows_export(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Publish the prepared customer rows as Parquet and JSON records; return them read back from JSON."""
     rows = quality.customer_data_preparation(spark, folder)
-    base = out_path or _scratch(spark, "prepared-customers")
+    base = out_path or new_folder(spark, "prepared-customers")
     export.write_records(rows, f"{base}/parquet", f"{base}/json")
     return export.read_records(spark, f"{base}/json", rows)
 

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bizlens.operators import flat, ingest
+from bizlens.operators import flat
+from bizlens.sources import export
 
 ORG = "organization_id"
 
@@ -59,7 +60,12 @@ class LandingState:
 
     def imports(self) -> DataFrame | None:
         raw = _read(self.spark, self.imports_path)
-        return None if raw is None else raw.dropDuplicates(["id"]).drop("_batch")
+        if raw is None:
+            return None
+        # The newest version of an import counts, as its status and row counts change while it runs.
+        version = F.struct("_batch", "processed_rows", "completed_at")
+        newest = raw.groupBy("id").agg(F.max_by(F.struct(*raw.columns), version).alias("row"))
+        return newest.select("row.*").drop("_batch")
 
     def daily(self) -> DataFrame | None:
         return _read(self.spark, self.daily_path)
@@ -69,14 +75,11 @@ class LandingState:
     def add_lines(self, batch: DataFrame, batch_id: int) -> None:
         new = flat.distinct_lines(batch.select(*UPLOAD_SCHEMA.fieldNames())).withColumn("_batch", F.lit(batch_id))
         new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("import_id", "_batch").parquet(self.lines_path)
-        touched = [r[0] for r in batch.select("import_id").distinct().collect()]
-        self._refresh_daily(touched)
-
-    def _refresh_daily(self, touched: list[str]) -> None:
-        kept = self.lines()
-        if kept is None or not touched:
-            return
-        lines = kept.where(F.col("import_id").isin(touched)).withColumn("seq", F.lit(0))
+        if not batch.isEmpty():
+            self._refresh_daily(batch.select("import_id").distinct())
+
+    def _refresh_daily(self, touched: DataFrame) -> None:
+        lines = self.lines().join(touched, "import_id", "left_semi").withColumn("seq", F.lit(0))
         valid = flat.valid_flat_rows(lines).where(F.col("sale_date").isNotNull())
         partials = valid.groupBy(ORG, "import_id", "sale_date").agg(
             F.count(F.lit(1)).alias("records"),
@@ -143,11 +146,6 @@ def daily_totals(state: LandingState) -> DataFrame:
     )
 
 
-def import_order_lines(state: LandingState, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines that the files landed so far produce, by the same replay as the batch import."""
-    return ingest.replay(state.lines(), state.imports(), orders, customers, products).select(*ingest.PUBLIC_LINE_COLUMNS)
-
-
-def write_order_lines(lines: DataFrame, out_path: str) -> None:
-    """Publish the order lines, partitioned by tenant and import; a rerun rewrites them whole."""
-    lines.write.mode("overwrite").partitionBy(ORG, "import_id").parquet(out_path)
+def write_landed_import(state: LandingState, orders: DataFrame, customers: DataFrame, products: DataFrame, target: str) -> DataFrame:
+    """Import the files landed so far, as the batch import does, log included; returns the order lines written."""
+    return export.write_import(state.lines(), state.imports(), orders, customers, products, target)

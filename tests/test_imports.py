@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from bizlens.catalog import read_table
 from bizlens.operators import ingest
+from bizlens.sources import export
 
 CSV = "text/csv"
 XLSX = "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet"
@@ -70,3 +72,45 @@ def test_replay_modes(spark):
     fv = {r.import_id: r for r in ingest.file_verdicts(uploads, imports).collect()}
     assert fv["i3"].file_ok is False and fv["i3"].first_error == "invalid" and fv["i3"].first_error_line == 2
     assert (fv["i5"].rows, fv["i5"].accepted_lines, fv["i5"].skipped_lines) == (2, 1, 1)
+
+
+def test_import_writes_its_results(spark, scratch_dir):
+    ts = dt.datetime(2026, 1, 1)
+    imports = _imports(spark, [
+        ("i1", "t", "a.csv", CSV, 10, b"Date", "append", "queued", ts, 1, 1),
+        ("i2", "t", "b.csv", CSV, 10, b"Date", "replace", "queued", ts + dt.timedelta(hours=1), 2, 2),
+        ("i3", "t", "c.xlsx", XLSX, 10, b"NOTZIP", "append", "queued", ts + dt.timedelta(hours=2), 1, 1),
+        ("i4", "t", "d.csv", CSV, 10, b"Date", "initial", "queued", ts + dt.timedelta(hours=3), 1, 1),
+    ])
+    uploads = spark.createDataFrame([
+        _line("i1", 2, "2026-08-03", "250", "5", "0"),
+        _line("i1", 3, "2026-08-03", "30", "1", "0", customer="Newcomer"),
+        _line("i2", 2, "2026-08-04", "100", "1", "0"),
+        _line("i2", 3, "2026-08-04", "100", "1", "2"),     # more cancelled than ordered: the file must change nothing
+        _line("i3", 2, "n/a", "100", "1", "0"),            # never parsed, as its file is no workbook
+        _line("i4", 2, "2026-08-05", "100", "1", "0"),     # refused: the tenant has data
+    ], UPLOAD_COLS)
+    orders = spark.createDataFrame([("t", "o1")], "organization_id string, id string")
+    customers = spark.createDataFrame([("t", "c1", "Acme", "West")], "organization_id string, id string, company_name string, region string")
+    products = spark.createDataFrame([], "organization_id string, id string, name string, unit_cost decimal(14,2)")
+    target = f"{scratch_dir}/import"
+    lines = export.write_import(uploads, imports, orders, customers, products, target)
+    assert {(r.import_id, r.line_no, r.customer_region) for r in lines.collect()} == {("i1", 2, "West"), ("i1", 3, "North")}
+    back = {name: read_table(spark, target, name).collect() for name in
+            ("quarantine", "import_log", "customers", "products", "sales_orders", "sales_order_items")}
+    assert [(r.import_id, r.line_no, r.error) for r in back["quarantine"]] == [("i2", 3, "out_of_range")]
+    assert {r.import_id: (r.status, r.total_rows, r.imported_rows, r.error) for r in back["import_log"]} == {
+        "i1": ("completed", 2, 2, None), "i2": ("failed", 2, 0, "line 3: out_of_range"),
+        "i3": ("failed", 0, 0, "file: signature"), "i4": ("failed", 1, 0, "tenant already has data"),
+    }
+    assert [r.company_name for r in back["customers"]] == ["Newcomer"]
+    assert {r.customer_id for r in back["sales_orders"]} == {"c1", back["customers"][0].id}
+    assert {r.product_id for r in back["sales_order_items"]} == {back["products"][0].id}
+    assert {r.sales_order_id for r in back["sales_order_items"]} == {r.id for r in back["sales_orders"]}
+
+
+def test_purge_leaves_other_tenants_alone(spark):
+    table = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), (None, 3)], "organization_id string, n int")
+    gone = spark.createDataFrame([("a",)], "organization_id string")
+    left = ingest.purge_tenants({"customers": table}, gone)["customers"]
+    assert sorted((r.organization_id or "", r.n) for r in left.collect()) == [("", 3), ("b", 2), ("b", 2)]
