@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,21 @@ def test_licences(docs):
     assert [(r.doc_id, r.line_no, r.license, r.dice) for r in found] == [(9, 0, "MIT", 1.0)]
 
 
+def test_licences_over_several_lines(spark):
+    # Notices as works carry them, set between lines made up for this test.
+    mit, gpl = (dict(licenses.FULL_TEXTS)[name] for name in ("MIT", "GPL-3.0"))
+    header = textwrap.fill(licenses.GNU_HEADER.format("General Public License", 2), 70, initial_indent="# ", subsequent_indent="# ")
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"
+    inside = f"{BASE}. Released under the MIT License. {BASE}."
+    rows = [(1, f"{BASE}\nCopyright 2020 Somebody\n\n{mit}\n{BASE}"), (2, f"{header}\n{BASE}"), (3, f"{BASE}\n{bsd}\n{BASE}"),
+            (4, inside), (5, f"{inside}\n{inside}"), (6, gpl), (None, "Licensed under CC BY 4.0."), (7, bsd[:60])]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.line_no, r.license) for r in found) == [
+        (0, 0, "CC-BY-4.0"), (1, 3, "MIT"), (2, 0, "GPL-2.0"), (3, 1, "BSD-3-Clause"), (4, 0, "MIT"), (5, 0, "MIT"), (5, 1, "MIT"),
+        (6, 0, "GPL-3.0"),
+    ]
+
+
 def test_similar_documents(docs):
     found = by_id(shingle_join.join_similar(docs))
     assert {i for i, r in found.items() if r.class_id == 1} == {1, 2, 3, 9} and found[1].n_links == 3
