@@ -131,7 +131,7 @@ def list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the listed stretches of each text."""
-    names = ["doc_id", "start", "windows", "anchor", "passage"]
+    names = ["doc_id", "start", "windows", "anchor", "crowded", "passage"]
     for batch in batches:
         for row in batch.to_pylist():
             text = row["text"].encode()
@@ -167,6 +167,22 @@ def later_windows(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array([1] * len(ids), pa.int64())], ["doc_id", "start", "windows"])
 
 
+def later_equal_windows(passages: DataFrame) -> DataFrame:
+    """Windows of the passages that an earlier passage holds too, found as equal rows.
+
+    Unlike a suffix array, this needs no task that sees all passages around an anchor. Windows
+    are equal if two 64-bit hashes are.
+    """
+    window = F.substring("passage", F.col("at") + 1, F.lit(LENGTH))
+    listed = passages.select("doc_id", "start", "passage", F.explode(F.expr("sequence(0, int(windows) - 1)")).alias("at")).select(
+        "doc_id", (F.col("start") + F.col("at")).alias("start"), F.xxhash64(window).alias("hash"), F.xxhash64(F.lit(1), window).alias("other")
+    )
+    place = F.struct("doc_id", "start")
+    firsts = listed.groupBy("hash", "other").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    later = listed.join(firsts.hint("rebalance"), ["hash", "other"]).where(place != F.col("first"))
+    return later.select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
+
+
 def remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without the bytes that its repeated windows cover."""
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
@@ -193,7 +209,9 @@ def remove_repeats(docs: DataFrame, task_passages: int = 2000) -> DataFrame:
     cross documents. Only stretches whose anchor occurs again are kept for comparison; a filter
     of bounded size spares most others the shuffle. Equal content is settled by hashes. Where stretches
     share an anchor but not all their content, the first of each content is cut out of its
-    text, and a suffix array over the passages of a few anchors finds the equal windows.
+    text, and a suffix array over the passages of a few anchors finds the equal windows. An
+    anchor with more than `task_passages` contents would outgrow a task; its windows are
+    compared one by one.
 
     Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept (the remaining bytes). A
     null text counts as empty, and a row without an id is left whole. Ids should be unique:
@@ -215,14 +233,19 @@ def remove_repeats(docs: DataFrame, task_passages: int = 2000) -> DataFrame:
     firsts = pin(firsts.join(contents.hint("rebalance"), "anchor"))
     again = shared.join(firsts.where("times > 1").select("anchor", "content", "first").hint("rebalance"), ["anchor", "content"])
     again = again.where(place != F.col("first")).select("doc_id", "start", "windows")
-    mixed = firsts.where("contents > 1").select("first.doc_id", F.struct("first.start", "windows", "anchor").alias("part"))
+    crowded = (F.col("contents") > task_passages).alias("crowded")
+    mixed = firsts.where("contents > 1").select("first.doc_id", F.struct("first.start", "windows", "anchor", crowded).alias("part"))
     parts = mixed.groupBy("doc_id").agg(F.collect_list("part").alias("parts"))
-    passages = known.join(parts, "doc_id").mapInArrow(cut_out, "doc_id long, start long, windows long, anchor long, passage binary")
-    tasks = mixed.count() // task_passages + 1
-    later = passages.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task")).applyInArrow(
+    passages = pin(
+        known.join(parts, "doc_id").mapInArrow(
+            cut_out, "doc_id long, start long, windows long, anchor long, crowded boolean, passage binary"
+        )
+    )
+    tasks = mixed.where("not part.crowded").count() // task_passages + 1
+    later = passages.where("not crowded").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task")).applyInArrow(
         later_windows, "doc_id long, start long, windows long"
     )
-    spans = again.union(later).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    spans = again.union(later).union(later_equal_windows(passages.where("crowded"))).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     return texts.join(spans, "doc_id", "left").mapInArrow(
         remove_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

@@ -8,6 +8,7 @@ import random
 import textwrap
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -150,3 +151,33 @@ def test_removed_passages(docs):
             seen.add(window)
         kept = bytes(c for c, out in zip(data, gone) if not out)
         assert (found[i].n_removed, found[i].kept_sha256) == (sum(gone), hashlib.sha256(kept).hexdigest())
+
+
+def test_passages_around_a_common_line(spark, monkeypatch):
+    # Made-up texts: two common lines, one shorter and one longer than a passage, with other text around them.
+    rng = random.Random(4)
+    noise = lambda: "".join(rng.choices("abcdefghij ", k=90))
+    short, long = "The same short line stands in every one of these texts.", "A longer line that every third text holds. " * 3
+    texts = [(i, noise() + (long if i % 3 == 0 else short) + noise()) for i in range(150)]
+    whole = repeats.suffix_array
+
+    def bounded(text):
+        assert len(text) < 8000, "one task compares too many passages"
+        return whole(text)
+
+    cloudpickle.register_pickle_by_value(repeats)
+    try:
+        monkeypatch.setattr(repeats, "suffix_array", bounded)
+        found = by_id(repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string"), task_passages=10))
+    finally:
+        cloudpickle.unregister_pickle_by_value(repeats)
+    seen = set()
+    for i, text in texts:
+        gone = bytearray(len(text))
+        for start in range(len(text) - 99):
+            window = text[start : start + 100]
+            if window in seen:
+                gone[start : start + 100] = b"\1" * 100
+            seen.add(window)
+        assert found[i].kept == bytes(x for x, out in zip(text.encode(), gone) if not out)
+    assert sum(r.n_removed > 0 for r in found.values()) >= 49
