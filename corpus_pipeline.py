@@ -14,12 +14,15 @@ from bizlens.catalog import read_table
 from bizlens.llm import bpe, language, line_dedup, mixing, shingle_join
 from bizlens.session import use_checkpoint_dir
 
+# A guess with this score or more replaces the given language.
+CLEAR_SCORE = 0.9
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told; fill in a missing language."""
+    """Drop documents whose language can't be told; set it where the guess is clear or none is given."""
     model = language.learn(docs.where(~language.held_out(F.col("doc_id"))).select("doc_id", "text", "lang"))
-    found = language.with_language(docs, model).where("guess.lang_pred <> 'und'")
-    lang = F.coalesce("row.lang", "guess.lang_pred")
+    found = language.with_language(docs, model).where("guess.lang_pred <> 'und' and not guess.ambiguous")
+    lang = F.when(F.col("guess.score") >= CLEAR_SCORE, F.col("guess.lang_pred")).otherwise(F.coalesce("row.lang", "guess.lang_pred"))
     return found.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 
 

@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from bizlens.llm import (
     bpe, components, exact_dedup, language, licenses, line_dedup, mixing, repeats, sharding, shingle_join, vectors,
 )
@@ -78,6 +79,17 @@ def test_language_on_held_out_texts(spark):
     assert language.learn(known.limit(0)) is None
 
 
+def test_language_decides_what_is_kept(spark, monkeypatch):
+    rows = [(1, "a", "en", "de", 0.99, False), (2, "b", "en", "de", 0.7, False), (3, "c", None, "de", 0.7, False),
+            (4, "d", "en", "en", 0.55, True), (5, None, "en", "und", 0.0, True)]
+    shape = "doc_id long, text string, lang string, lang_pred string, score double, ambiguous boolean"
+    guessed = lambda docs, model: docs.select(F.struct("doc_id", "text", "lang").alias("row"), F.struct("lang_pred", "score", "ambiguous").alias("guess"))
+    monkeypatch.setattr(language, "learn", lambda labelled: None)
+    monkeypatch.setattr(language, "with_language", guessed)
+    found = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, shape), "")
+    assert {r.doc_id: r.lang for r in found.collect()} == {1: "de", 2: "en", 3: "de"}
+
+
 def test_repeated_lines(docs):
     found = {r.row.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert found[1].row.text == BASE and found[2].row.text == "" and found[3].row.text == ""
