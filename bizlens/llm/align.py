@@ -32,10 +32,7 @@ BATCH_BYTES = 2 << 20
 FRAGMENT = 1 << 18
 BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 
-TOKENS = (
-    "chunk long, doc_ids array<long>, sizes_a array<long>, sizes_b array<long>, tokens_a binary, tokens_b binary, "
-    "cuts_a binary, cuts_b binary, pairs array<long>, docs array<long>"
-)
+CHUNK = "chunk long, doc_ids array<long>, sizes array<long>, places binary, steps binary, pairs array<long>, docs array<long>"
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -85,13 +82,12 @@ def encode_both(text: str, first: ByteTokens, second: PieceTokens) -> tuple[np.n
     none = np.empty(0, np.int64)
     if not text:
         return none, none
-    found = [(first.encode(part), second.encode(part)) for part in fragments(text)]
-    a = np.concatenate([x for x, _ in found])
-    b = [i for _, ids in found for i in ids]
-    spelt = (" " + text).encode()
-    if b"".join(map(second.tokens.__getitem__, b)) != spelt or b"".join(map(first.tokens.__getitem__, a.tolist())) != spelt:
+    parts = fragments(text)
+    ids = second.encode(text) if len(parts) == 1 else [i for part in parts for i in second.encode(part)]
+    # The byte-level vocabulary holds every byte, so it spells any text.
+    if b"".join(map(second.tokens.__getitem__, ids)) != (" " + text).encode():
         return none, none
-    return a, np.array(b, np.int64)
+    return np.concatenate([first.encode(part) for part in parts]), np.array(ids, np.int64)
 
 
 def nearest_common(a: np.ndarray, b: np.ndarray, at: np.ndarray, bounds: list[np.ndarray], forward: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -143,8 +139,12 @@ def shared_cuts(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return cuts
 
 
-def token_links(ends_a: np.ndarray, ends_b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of tokens that share bytes, as numbers of tokens on both sides."""
+def token_links(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of tokens that share bytes, in order: token numbers on both sides, and a step.
+
+    The step tells what the pair begins: 1 for a token of `a`, 2 for one of `b`, 7 for a group.
+    """
+    cuts_a, cuts_b = shared_cuts(ends_a, ends_b)
     last_a, last_b = np.flatnonzero(cuts_a), np.flatnonzero(cuts_b)
     size_a, size_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
     low, high = np.repeat(last_b - size_b + 1, size_a), np.repeat(last_b, size_a)
@@ -153,28 +153,34 @@ def token_links(ends_a: np.ndarray, ends_b: np.ndarray, cuts_a: np.ndarray, cuts
     begins = np.where(mixed > 0, ends_a[mixed - 1], 0)
     low[mixed], high[mixed] = np.searchsorted(ends_b, begins, "right"), np.searchsorted(ends_b, ends_a[mixed])
     each = high - low + 1
-    before = np.cumsum(each) - each
-    return np.repeat(np.arange(len(ends_a)), each), np.arange(each.sum()) - np.repeat(before - low, each)
-
-
-def group_texts(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray, sizes: np.ndarray, names: list[str]) -> list[str]:
-    """The groups of each text, such as `12,7|90;4|4,5`; `sizes` counts the tokens of both sides."""
-    last_a, last_b = np.flatnonzero(cuts_a), np.flatnonzero(cuts_b)
-    size_a, size_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
-    coded = np.empty(len(a) + len(b), np.int64)
-    coded[np.arange(len(a)) + np.repeat(last_b - size_b + 1, size_a)] = 3 * a + cuts_a
-    coded[np.arange(len(b)) + np.repeat(last_a + 1, size_b)] = 3 * b + 2 * cuts_b
-    ends = np.cumsum([0, *sizes]).tolist()
+    first = np.cumsum(each) - each
+    link_a = np.repeat(np.arange(len(ends_a)), each)
+    link_b = np.arange(len(link_a)) - np.repeat(first - low, each)
+    steps = (np.diff(link_a, prepend=-1) > 0) + 2 * (np.diff(link_b, prepend=-1) > 0)
+    steps[first[last_a - size_a + 1]] = 7
+    return link_a, link_b, steps.astype(np.uint8)
+
+
+def group_texts(a: np.ndarray, b: np.ndarray, steps: np.ndarray, sizes: np.ndarray, names: list[str]) -> list[str]:
+    """The groups of each text, such as `12,7|90;4|4,5`, from the ids of its links; `sizes` counts the links."""
+    group = np.cumsum(steps > 3) - 1
+    begin_a, begin_b = (np.flatnonzero(steps & side) for side in (1, 2))
+    last_a, last_b = (np.diff(group[x], append=-1) != 0 for x in (begin_a, begin_b))
+    size_a, size_b = (np.bincount(group[x]) for x in (begin_a, begin_b))
+    coded = np.empty(len(begin_a) + len(begin_b), np.int64)
+    coded[np.arange(len(begin_a)) + np.repeat(np.cumsum(size_b) - size_b, size_a)] = 3 * a[begin_a] + last_a
+    coded[np.arange(len(begin_b)) + np.repeat(np.cumsum(size_a), size_b)] = 3 * b[begin_b] + 2 * last_b
+    tokens = np.append(0, np.cumsum((steps & 1) + (steps >> 1 & 1), dtype=np.int64))
+    ends = tokens[np.append(0, np.cumsum(sizes))].tolist()
     return ["".join(map(names.__getitem__, coded[i:j].tolist()))[:-1] for i, j in pairwise(ends)]
 
 
-def pack(ids: np.ndarray) -> bytes:
-    return pa.compress(ids.astype(np.uint32).view(np.uint16).reshape(-1, 2).T.tobytes(), "zstd", asbytes=True)
+def pack(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.tobytes(), "zstd", asbytes=True)
 
 
-def unpack(packed: bytes, size: int) -> np.ndarray:
-    halves = np.frombuffer(pa.decompress(packed, 4 * size, "zstd", asbytes=True), np.uint16).reshape(2, -1).astype(np.int64)
-    return halves[0] | halves[1] << 16
+def unpack(packed: pa.Scalar, kind: type, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed.as_py(), size * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
 
 
 def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
@@ -197,25 +203,24 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
         model = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = ByteTokens(definition), PieceTokens(model)
-        lengths = [np.array([len(x) for x in tokens.tokens]) for tokens in (first, second)]
-        schema = pa.schema(
-            [("chunk", pa.int64()), *((x, pa.list_(pa.int64())) for x in ("doc_ids", "sizes_a", "sizes_b"))]
-            + [*((x, pa.binary()) for x in ("tokens_a", "tokens_b", "cuts_a", "cuts_b")), *((x, pa.list_(pa.int64())) for x in ("pairs", "docs"))]
-        )
-
-        def aligned(chunk: int, ids: list, both: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        tokenizers = ByteTokens(definition), PieceTokens(model)
+        lengths = [np.array([len(x) for x in each.tokens]) for each in tokenizers]
+
+        def linked(chunk: int, ids: list, both: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
             a, b = (np.concatenate(x) for x in zip(*both))
-            sizes = [[len(x) for x in side] for side in zip(*both)]
-            ends = [np.cumsum(length[x]) for length, x in zip(lengths, (a, b))]
-            cuts = shared_cuts(*ends)
-            link_a, link_b = token_links(*ends, *cuts)
-            owner = np.repeat(np.arange(len(ids)), sizes[0])
-            pairs, kind = np.unique(a[link_a] << 32 | b[link_b], return_inverse=True)
-            held = np.unique(owner[link_a] * len(pairs) + kind) % max(len(pairs), 1)
-            docs = np.bincount(held, minlength=len(pairs))
-            row = [chunk, ids, *sizes, pack(a), pack(b), *(np.packbits(x).tobytes() for x in cuts), pairs, docs]
-            return pa.RecordBatch.from_arrays([pa.array([x], field.type) for x, field in zip(row, schema)], schema=schema)
+            link_a, link_b, steps = token_links(*(np.cumsum(length[x]) for length, x in zip(lengths, (a, b))))
+            owner = np.repeat(np.arange(len(ids)), [len(x) for x, _ in both])[link_a]
+            pairs, places = np.unique(a[link_a] << 32 | b[link_b], return_inverse=True)
+            # Common pairs get small numbers, which take less room.
+            order = np.argsort(-np.bincount(places, minlength=len(pairs)), kind="stable")
+            pairs, places = pairs[order], np.argsort(order)[places]
+            held = np.unique(owner * len(pairs) + places) % max(len(pairs), 1)
+            lists = ids, np.bincount(owner, minlength=len(ids)), pairs, np.bincount(held, minlength=len(pairs))
+            ids, sizes, pairs, docs = (pa.array([x], pa.list_(pa.int64())) for x in lists)
+            packed = [pa.array([pack(x)]) for x in (places.astype(np.uint32).view(np.uint16).reshape(-1, 2).T, steps)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([chunk]), ids, sizes, *packed, pairs, docs], ["chunk", "doc_ids", "sizes", "places", "steps", "pairs", "docs"]
+            )
 
         for batch in batches:
             ids, both, size, chunk = [], [], 0, None
@@ -223,16 +228,16 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
                 chunk = row_no.as_py() if chunk is None else chunk
                 text = text.as_py() or ""
                 ids.append(doc_id.as_py())
-                both.append(encode_both(text, first, second))
+                both.append(encode_both(text, *tokenizers))
                 size += len(text)
                 if size >= BATCH_BYTES:
-                    yield aligned(chunk, ids, both)
+                    yield linked(chunk, ids, both)
                     ids, both, size, chunk = [], [], 0, None
             if ids:
-                yield aligned(chunk, ids, both)
+                yield linked(chunk, ids, both)
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row_no"), F.col("doc_id").cast("long"), "text")
-    chunks = pin(numbered.mapInArrow(encode, TOKENS))
+    chunks = pin(numbered.mapInArrow(encode, CHUNK))
     held = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "docs")).alias("place", "held")).select("chunk", "place", "held.*")
     counts = held.groupBy(F.col("pairs").alias("pair")).agg(F.sum("docs").alias("count"))
     of_first = Window.partitionBy(F.shiftright("pair", 32))
@@ -243,37 +248,27 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
     known = known.select("chunk", F.col("known.count").alias("counts"), F.col("known.best").alias("best"))
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = ByteTokens(definition), PieceTokens(model)
-        length_a, length_b = (np.array([len(x) for x in tokens.tokens]) for tokens in (first, second))
-        names = [f"{i}{mark}" for i in range(max(len(length_a), len(length_b))) for mark in ",|;"]
+        names = [f"{i}{mark}" for i in range(1 << 16) for mark in ",|;"]
         for batch in batches:
             for i in range(len(batch)):
-                lists = {x: batch[x][i].values for x in ("doc_ids", "sizes_a", "sizes_b", "pairs", "counts", "best")}
-                sizes_a, sizes_b = (lists[x].to_numpy() for x in ("sizes_a", "sizes_b"))
-                sizes = int(sizes_a.sum()), int(sizes_b.sum())
-                a, b = (unpack(batch[x][i].as_py(), size) for x, size in zip(("tokens_a", "tokens_b"), sizes))
-                cuts_a, cuts_b = (
-                    np.unpackbits(np.frombuffer(batch[x][i].as_py(), np.uint8), count=size).astype(bool) for x, size in zip(("cuts_a", "cuts_b"), sizes)
-                )
-                link_a, link_b = token_links(np.cumsum(length_a[a]), np.cumsum(length_b[b]), cuts_a, cuts_b)
-                owner = np.repeat(np.arange(len(sizes_a)), sizes_a)
-                per_text = lambda at, *weights: np.bincount(owner[at], *weights, minlength=len(sizes_a)).astype(np.int64)
-                n_best = count_sum = n_links = np.zeros(len(sizes_a), np.int64)
-                if len(a):
-                    place = np.searchsorted(lists["pairs"].to_numpy(), a[link_a] << 32 | b[link_b])
-                    n_links = per_text(link_a)
-                    n_best = per_text(link_a[lists["best"].to_numpy(zero_copy_only=False)[place]])
-                    count_sum = per_text(link_a, lists["counts"].to_numpy()[place])
-                groups = group_texts(a, b, cuts_a, cuts_b, sizes_a + sizes_b, names)
-                columns = [lists["doc_ids"], sizes_a, sizes_b, per_text(np.flatnonzero(cuts_a)), n_links, n_best, count_sum, groups]
+                ids, sizes, pairs, counts, best = (batch[x][i].values for x in ("doc_ids", "sizes", "pairs", "counts", "best"))
+                sizes, pairs, counts, best = (x.to_numpy(zero_copy_only=False) for x in (sizes, pairs, counts, best))
+                halves = unpack(batch["places"][i], np.uint16, 2 * sizes.sum()).reshape(2, -1).astype(np.int64)
+                places, steps = halves[0] | halves[1] << 16, unpack(batch["steps"][i], np.uint8, sizes.sum())
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                total = lambda value: np.bincount(owner, value, len(sizes)).astype(np.int64)
+                links = pairs[places]
+                groups = group_texts(links >> 32, links & 0xFFFFFFFF, steps, sizes, names)
+                sums = [total(x) for x in (steps & 1, steps >> 1 & 1, steps > 3)]
+                columns = [ids, *sums, sizes, total(best[places]), total(counts[places]), groups]
                 yield pa.RecordBatch.from_arrays(
                     [x if isinstance(x, pa.Array) else pa.array(x) for x in columns],
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"],
                 )
 
-    tokens = chunks.drop("docs").join(known, "chunk", "left")
-    filled = [F.coalesce("counts", F.array().cast("array<long>")).alias("counts"), F.coalesce("best", F.array().cast("array<boolean>")).alias("best")]
-    return tokens.select(*[x for x in chunks.columns if x != "docs"], *filled).mapInArrow(summarize, ALIGNED)
+    filled = [F.coalesce(x, F.array().cast(f"array<{kind}>")).alias(x) for x, kind in (("counts", "long"), ("best", "boolean"))]
+    links = chunks.drop("docs").join(known, "chunk", "left")
+    return links.select("doc_ids", "sizes", "places", "steps", "pairs", *filled).mapInArrow(summarize, ALIGNED)
 
 
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:

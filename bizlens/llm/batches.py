@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 BATCH_BYTES = 16 << 20
@@ -25,6 +28,13 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(SETTING, str(BATCH_BYTES))
 
 
+def spans_of_bytes(texts: pa.Array, size: int = 2 << 20) -> Iterator[tuple[int, int]]:
+    """Cut a column of texts into stretches of rows with about `size` bytes each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    last = np.append(np.flatnonzero(np.diff(ends // size)), len(texts) - 1) + 1
+    return zip([0, *last[:-1].tolist()], last.tolist()) if len(texts) else iter(())
+
+
 def pieces(data: bytes, gap: re.Pattern[bytes], size: int = 4 << 20) -> Iterator[bytes]:
     """Cut long data into pieces of about `size` bytes that end where `gap` matches; one piece if empty."""
     start, found = 0, True

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from bizlens.catalog import read_table
+from bizlens.llm.batches import bound_batches, spans_of_bytes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 300_000
@@ -30,6 +30,12 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+def vocabulary(definition: str) -> dict[int, str]:
+    """The text of each token id, special tokens included."""
+    spec = json.loads(definition)
+    return {i: token for token, i in spec["model"]["vocab"].items()} | {token["id"]: token["content"] for token in spec["added_tokens"]}
+
+
 class WordBpe(dict):
     """Encoder for a word-level BPE file with an end-of-word mark; maps a word to its ids.
 
@@ -83,49 +89,32 @@ class WordBpe(dict):
         return np.frombuffer(b"".join(ids), np.int32)
 
 
-@lru_cache(1)
-def shared_encoder(definition: str) -> WordBpe:
-    """One encoder for all tasks of a worker process, so that known words stay known."""
-    return WordBpe(definition)
-
-
-def encoder(definition: str) -> Callable[[Column], Column]:
-    """A column function from text to `array<int>` token ids; null counts as empty."""
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = shared_encoder(definition)
-        for batch in batches:
-            found = [bpe.encode(text.as_py() or "") for text in batch]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, np.int32)]))
-
-    return encode
-
-
-def decoder(definition: str) -> Callable[[Column], Column]:
-    """A column function from token ids to text, with the tokens set apart by one space."""
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spec = json.loads(definition)
-        tokens = {i: token for token, i in spec["model"]["vocab"].items()}
-        tokens |= {token["id"]: token["content"] for token in spec["added_tokens"]}
-        for batch in batches:
-            yield pa.array([" ".join([tokens[i] for i in ids.values.to_numpy().tolist()]) for ids in batch], pa.string())
-
-    return decode
-
-
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Token ids and decoded text of every row: doc_id, n_tokens, ids, decoded.
 
-    Rows keep their ids, nulls and repeats included. Other columns are ignored.
+    Rows keep their ids, nulls and repeats included; a null text counts as empty. Other columns
+    are ignored. Decoded tokens are set apart by one space. Texts are encoded and decoded in one
+    pass and in small batches; a text and its ids are held whole.
     """
+    bound_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
-    ids = docs.select("doc_id", encoder(definition)(F.col("text")).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", decoder(definition)(F.col("ids")).alias("decoded"))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The encoder lives as long as the task, and its known words with it.
+        bpe, tokens = WordBpe(definition), vocabulary(definition)
+        for batch in batches:
+            for start, stop in spans_of_bytes(batch["text"]):
+                part = batch.slice(start, stop - start)
+                found = [bpe.encode(text.as_py() or "") for text in part["text"]]
+                sizes = np.array([len(ids) for ids in found])
+                ends = np.cumsum(np.append(0, sizes), dtype=np.int32)
+                ids = pa.ListArray.from_arrays(ends, np.concatenate(found))
+                decoded = pa.array([" ".join(map(tokens.__getitem__, x.tolist())) for x in found], pa.string())
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sizes, pa.int64()), ids, decoded], ["doc_id", "n_tokens", "ids", "decoded"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(code, "doc_id long, n_tokens long, ids array<int>, decoded string")
 
 
 def tokenizer_file() -> str:

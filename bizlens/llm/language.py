@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.catalog import read_table
+from bizlens.llm.batches import bound_batches
 
 FEATURES = 1 << 12
 SAMPLE_DOCUMENTS = 3000
@@ -114,6 +115,7 @@ def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     text when there is no model get `und` and score 0. The guess has lang_pred, score and
     ambiguous. All columns of `docs` stay in `row`, whatever their names.
     """
+    bound_batches(docs.sparkSession)
     kind = "struct<lang_pred: string, score: double, ambiguous: boolean>"
 
     @F.arrow_udf(kind)
@@ -131,6 +133,8 @@ def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 ["lang_pred", "score", "ambiguous"],
             )
 
+    # Declared so, the guess is made once however often its fields are used.
+    guess = guess.asNondeterministic()
     unknown = F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
     guessed = F.when(F.col("lettered"), guess("row.text")).otherwise(unknown) if model else unknown
     lettered = docs.select(F.struct("*").alias("row"), has_letter(F.col("text")).alias("lettered"))
