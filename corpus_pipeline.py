@@ -1,6 +1,7 @@
 """Prepare the documents of a folder for training, stage by stage.
 
-Each stage takes the rows that the one before it kept, as written to Parquet.
+Each stage takes the rows that the one before it kept, as written to Parquet. Columns other than
+doc_id, text, lang and source pass through all stages but the last. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ CLEAR_SCORE = 0.9
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told; set it where the guess is clear or none is given."""
+    """Drop documents whose language can't be told; set it where the guess is clear or none is given.
+
+    Null texts and texts without a letter go. With nothing labelled to learn from, all do.
+    """
     model = language.learn(docs.where(~language.held_out(F.col("doc_id"))).select("doc_id", "text", "lang"))
     found = language.with_language(docs, model).where("guess.lang_pred <> 'und' and not guess.ambiguous")
     lang = F.when(F.col("guess.score") >= CLEAR_SCORE, F.col("guess.lang_pred")).otherwise(F.coalesce("row.lang", "guess.lang_pred"))
@@ -27,21 +31,27 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and documents of which nothing is left."""
-    found = line_dedup.drop_repeated_lines(docs).where("n_lines > n_removed")
-    length = F.length("row.text").cast("long")
-    return found.select(F.col("row").withField("n_chars", length).alias("row")).select("row.*")
+    """Remove repeated lines, and documents of which nothing is left; set `n_chars` where there is one."""
+    row = F.col("row")
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("row.text").cast(docs.schema["n_chars"].dataType))
+    return line_dedup.drop_repeated_lines(docs).where("n_lines > n_removed").select(row.alias("row")).select("row.*")
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies: the one with the smallest id."""
-    classes = shingle_join.join_similar(docs)
-    return docs.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each class of near copies: the one with the smallest id.
+
+    Of rows that repeat an id and its text, or a text without an id, one stays.
+    """
+    again = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again"))
+    same = docs["doc_id"].eqNullSafe(F.col("again"))
+    rows = docs.join(again, same, "left_anti").union(docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return rows.join(shingle_join.join_similar(docs).where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics reach their shares."""
-    return docs.join(mixing.sample_to_targets(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Sample documents so that sources, languages and topics reach their shares; rows without an id stay."""
+    return docs.join(mixing.sample_to_targets(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
