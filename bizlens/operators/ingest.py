@@ -110,8 +110,11 @@ def _utf8_head_ok(head: Column) -> Column:
     return ok
 
 
-def screen_files(imports: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
-    """Accept or reject every landed file; the first failing check gives the reason."""
+def screen_files(imports: DataFrame, max_bytes: int = MAX_BYTES, *further: str) -> DataFrame:
+    """Accept or reject every landed file; the first failing check gives the reason.
+
+    The columns named in `further` are passed on.
+    """
     ext = F.lower(F.regexp_extract(F.col("original_name"), r"\.([^.]*)$", 1))
     ctype = F.col("content_type")
     type_ok = ((ext == "csv") & (ctype == CSV_TYPE)) | ((ext == "xlsx") & (ctype == XLSX_TYPE)) | ((ext == "pdf") & (ctype == PDF_TYPE))
@@ -128,7 +131,7 @@ def screen_files(imports: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
         .when((ext == "csv") & F.hex(head).rlike("^(..)*?00"), "binary")
         .when((ext == "csv") & ~F.coalesce(_utf8_head_ok(head), F.lit(False)), "encoding")
     )
-    return imports.select(ORG, F.col("id").alias("import_id"), ext.alias("extension"), reason.isNull().alias("accepted"), reason.alias("reason"))
+    return imports.select(ORG, F.col("id").alias("import_id"), ext.alias("extension"), reason.isNull().alias("accepted"), reason.alias("reason"), *further)
 
 
 def preview_files(uploads: DataFrame, imports: DataFrame, n: int = 5, max_rows: int = MAX_ROWS) -> DataFrame:
