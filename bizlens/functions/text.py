@@ -90,9 +90,9 @@ def title_case(c: Column | str) -> Column:
     """Upper-case every letter that follows a non-letter and lower-case the rest.
 
     `o'neil acme-corp 3m` becomes `O'Neil Acme-Corp 3M`; unlike `initcap`, any
-    non-letter starts a new word.
+    non-letter starts a new word. Marks that belong to the letter before them don't.
     """
-    runs = F.regexp_extract_all(col(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
+    runs = F.regexp_extract_all(col(c), F.lit(r"(\p{L}[\p{L}\p{M}]*|\P{L}+)"), 1)
     fixed = F.transform(
         runs,
         lambda r: F.when(

@@ -264,7 +264,8 @@ def import_log(outcomes: DataFrame) -> DataFrame:
 
 def _record_id(kind: str, *keys: str) -> Column:
     """The same record gets the same id whenever an import runs again."""
-    return F.md5(F.to_json(F.array(F.lit(kind), *[F.col(k).cast("string") for k in keys])).cast("binary"))
+    digest = F.md5(F.to_json(F.array(F.lit(kind), *[F.col(k).cast("string") for k in keys])).cast("binary"))
+    return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
 
 
 def business_records(lines: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
@@ -293,6 +294,38 @@ def business_records(lines: DataFrame, customers: DataFrame, products: DataFrame
     }
 
 
+def with_order_ids(lines: DataFrame) -> DataFrame:
+    """Order lines with the id of the order that each became."""
+    return lines.select(*PUBLIC_LINE_COLUMNS, _record_id("order", "import_id", "line_no").alias("order_id"))
+
+
+def complete_records(records: dict[str, DataFrame], at: Column) -> dict[str, DataFrame]:
+    """New business records with every column that the stored tables fill, created `at` that time.
+
+    Orders and products refer to a placeholder sales rep, department and category, one for each tenant;
+    the sales reps are returned as `employees`.
+    """
+    number = lambda prefix: F.concat(F.lit(prefix), F.upper(F.right(F.col("id"), F.lit(12))))
+    stamps = {"created_at": at, "updated_at": at}
+    email = F.concat(F.col("id"), F.lit("@unknown.invalid"))
+    rep = {
+        "id": _record_id("sales_rep", ORG), "employee_number": F.lit("UPLOADS"), "department_id": _record_id("department", ORG),
+        "manager_id": F.lit(None).cast("string"), "first_name": F.lit("Upload"), "last_name": F.lit("Desk"), "job_title": F.lit("Sales Representative"),
+        "hire_date": at.cast("date"), "salary": F.lit(0).cast("decimal(14,2)"), "employment_status": F.lit("active"),
+    }
+    drop = ("import_id", "line_no", "first_import_id", "first_line_no")
+    full = {
+        "customers": records["customers"].withColumns({"customer_number": number("IMP-C-"), "email": email, "phone": F.lit(None).cast("string"), **stamps}),
+        "products": records["products"].withColumns(
+            {"sku": number("IMP-P-"), "category_id": _record_id("category", ORG), "description": F.lit(None).cast("string"), **stamps}
+        ),
+        "sales_orders": records["sales_orders"].withColumns({"order_number": number("IMP-O-"), "sales_rep_id": rep["id"], **stamps}),
+        "sales_order_items": records["sales_order_items"],
+        "employees": records["sales_orders"].select(ORG).distinct().withColumns(rep).withColumns({"email": email, **stamps}),
+    }
+    return {name: df.drop(*drop) for name, df in full.items()}
+
+
 PUBLIC_LINE_COLUMNS = (
     ORG, "import_id", "line_no", "order_date", "customer_name", "customer_region", "product_name", "quantity",
     "unit_price", "unit_cost", "line_revenue",
@@ -361,7 +394,7 @@ def import_status(imports: DataFrame, orders: DataFrame, n: int = 25) -> DataFra
 def purge_tenants(tables: dict[str, DataFrame], tenants: DataFrame) -> dict[str, DataFrame]:
     """Every table without the rows of `tenants` (a one-column DataFrame of ids)."""
     ids = tenants.select(ORG).distinct()
-    return {name: df.join(ids, ORG, "left_anti") for name, df in tables.items()}
+    return {name: df.join(ids, ORG, "left_anti").select(*df.columns) for name, df in tables.items()}
 
 
 def check_tenant_ids(ids: list[str]) -> list[str]:

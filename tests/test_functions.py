@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from bizlens.functions import text
 from bizlens.functions.numeric import ratio
 from bizlens.functions.text import canonical_phone, parse_decimal, parse_integer, parse_iso_date, strip_currency, strip_ws, title_case
 from bizlens.operators.clean import type_texts
@@ -64,3 +65,10 @@ def test_typed_dates_times_and_money(spark):
     assert [r[0] for r in found] == ["2025-02-28", None, None, None, None]
     assert [r[1] for r in found] == [1735776000, 1735783445, 1735787040, None, None]
     assert [r[2] for r in found] == [Decimal("1200.50"), Decimal("1200.50"), Decimal("-5"), None, None]
+
+
+def test_title_case_twice_changes_nothing(spark):
+    rows = spark.createDataFrame([("DİYARBAKIR",), ("o'neil 3m",), ("ŉa ǆ",), (None,)], "x string")
+    once = rows.select(text.title_case(text.nfkc("x")).alias("x"))
+    twice = once.select(text.title_case(text.nfkc("x")).alias("x"))
+    assert once.collect() == twice.collect() and once.collect()[1].x == "O'Neil 3M"
