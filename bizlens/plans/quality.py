@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.catalog import Tables
+from bizlens.catalog import Tables, read_table
 from bizlens.functions.text import WS
-from bizlens.operators import clean, encode, flat, prepare, validate
+from bizlens.operators import clean, encode, fitted, flat, prepare, validate
 from bizlens.operators.validate import ColumnRule, ForeignKey, Rules
 from bizlens.plans.flat import LIVE_FLAT_ROWS_SQL, VALID_FLAT_ROWS_SQL, VALID_ROWS_SQL
+from bizlens.session import new_folder, pin
+from bizlens.sources import export
 
 ORG = "organization_id"
 RULE_COLUMNS = list(validate.CUSTOMER_RULES.columns)
@@ -254,6 +256,60 @@ def date_money_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     return clean.type_texts(lines, dates=["sale_date"], money=["revenue"])
 
 
+# Sales lines as they arrive, and once they are cleaned.
+RAW_LINE_RULES = Rules(columns={
+    "Date": ColumnRule("date", True, False), "Revenue": ColumnRule("currency", True, False), "Orders": ColumnRule("integer", True, False, minimum=0),
+    "Cancelled": ColumnRule("integer", True, False, minimum=0), "Region": ColumnRule("string", True), "Product": ColumnRule("string", True, False),
+    "Customer": ColumnRule("string", True, False), "Rating": ColumnRule("float"),
+}, table="sales_uploads")
+CLEAN_LINE_RULES = Rules(columns={
+    "sale_date": ColumnRule("date", True, False), "revenue": ColumnRule("currency", True, False), "orders": ColumnRule("integer", True, False, minimum=0),
+    "cancelled": ColumnRule("integer", True, False, minimum=0), "region": ColumnRule("string", True), "product": ColumnRule("string", True, False),
+    "customer": ColumnRule("string", True, False), "rating": ColumnRule("float"),
+}, table="prepared_lines")
+
+
+def prepare_sales_lines(live: DataFrame, target: str) -> DataFrame:
+    """Prepare live flat lines for analysis and learning, and write all that comes of it below `target`.
+
+    Whole-row duplicates go, texts and values are cleaned, incomplete lines go, gaps in region and
+    rating are filled, and revenue is scaled. Tables: `prepared_lines`, `fitted_values` (apply them to
+    new lines with `FittedValues`), `issues` before cleaning, `remaining_issues`, and last
+    `preparation_report`, one row for each tenant. Returns the prepared lines.
+    """
+    spark, live = live.sparkSession, pin(live)
+    unique = clean.drop_duplicate_rows(live, flat.DATA_COLUMNS, ["seq", "line_no"], ["import_id", "line_no"])
+    complete = pin(fitted.complete_lines(fitted.clean_lines(unique)))
+    fitted.FittedValues.fit(complete).save(f"{target}/fitted_values.parquet")
+    values = fitted.FittedValues.load(spark, f"{target}/fitted_values.parquet")
+    filled = pin(values.fill(complete))
+    tables = {
+        "prepared_lines": values.scale(filled),
+        "issues": validate.validation_issues(live.select(ORG, *RAW_LINE_RULES.columns), RAW_LINE_RULES),
+        "remaining_issues": validate.validation_issues(filled.select(ORG, *CLEAN_LINE_RULES.columns), CLEAN_LINE_RULES),
+    }
+    export.write_tables(tables, target)
+    back = lambda name: read_table(spark, target, name)
+    invalid = lambda name, total: back(name).groupBy(ORG).agg(F.sum("affected_rows").alias(total))
+    read = live.groupBy(ORG).agg(F.count("*").alias("rows_read"))
+    kept = filled.groupBy(ORG).agg(F.count("*").alias("rows_out"), F.count_if(F.col("region").isNull() | F.col("rating").isNull()).alias("missing"))
+    report = read.join(unique.groupBy(ORG).agg(F.max("removed").alias("duplicates")), ORG).join(kept, ORG, "left")
+    report = report.join(invalid("issues", "invalid"), ORG, "left").join(invalid("remaining_issues", "remaining"), ORG, "left").na.fill(0)
+    score = prepare.quality_score(F.col("missing"), F.col("invalid"), F.col("duplicates"), F.col("rows_read") * len(RAW_LINE_RULES.columns))
+    report = report.select(
+        ORG, "rows_read", "duplicates", (F.col("rows_read") - F.col("duplicates") - F.col("rows_out")).alias("rows_dropped"), "rows_out",
+        "invalid", "remaining", score.alias("quality_score"), F.array(*map(F.lit, fitted.STEPS)).alias("steps"),
+    )
+    # The report comes last: rows with a report are complete.
+    export.write_tables({"preparation_report": report}, target)
+    return back("prepared_lines")
+
+
+def sales_data_preparation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tenant's live sales lines, cleaned, completed and scaled."""
+    return prepare_sales_lines(_live(Tables(spark, folder)), new_folder(spark, "prepared-lines"))
+
+
 def missing_row_drop(spark: SparkSession, folder: str) -> DataFrame:
     """Valid flat rows with a customer; `dropped` counts each tenant's removed rows."""
     v = flat.valid_flat_rows(_live(Tables(spark, folder)))

@@ -3,10 +3,14 @@ intelligence, dashboard CSV, prepared-row export, and tenant extracts."""
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.catalog import Tables
+from bizlens.functions.numeric import money
 from bizlens.operators import flat, operations, profile, risk, sales, sentiment, timeseries
 from bizlens.plans import quality
 from bizlens.session import new_folder, pin
@@ -116,6 +120,46 @@ def dashboard_export_csv(spark: SparkSession, folder: str, out_path: str | None
     return rows
 
 
+def searched_dashboard(t: Tables, start: dt.date, end: dt.date, search: str) -> DataFrame:
+    """Dashboard rows of a period, those of customers over all history, that hold a search term.
+
+    Ranks are those before the search. Products are searched by name and SKU, customers by name and
+    region, regions by name, all without regard to case; the overview always stays.
+    """
+    everything, none = _fact(t), F.lit(None).cast("string")
+    fact = sales.sales_fact(t.sales_orders, t.sales_order_items, t.products, t.customers, start, end)
+    fact = pin(fact)
+    skus = t.products.select(ORG, F.col("id").alias("product_id"), "sku")
+    products = sales.product_performance(fact, 50).join(skus, [ORG, "product_id"])
+
+    def shape(df, section, rank, name, region, count, revenue, profit, percent, searched):
+        found = F.contains(F.lower(searched), F.lower(F.lit(search.strip())))
+        return df.where(found).select(
+            ORG, F.lit(section).alias("section"), rank.cast("int").alias("rank"), export.guard_formula(name).alias("name"),
+            export.guard_formula(region).alias("region"), F.col(count).cast("bigint").alias("count"), money(revenue).alias("revenue"),
+            money(profit).alias("profit"), percent.cast("decimal(10,2)").alias("percent"),
+        )
+
+    always, rank = F.lit(search), F.col("rank")
+    parts = [
+        shape(sales.kpi_totals(fact, t.sales_orders.select(ORG)), "Overview", F.lit(0), F.lit("Revenue"), none, "orders", "revenue", "profit", F.col("margin_pct"), always),
+        shape(products, "Product", rank, F.col("product_name"), none, "units", "revenue", "profit", F.col("margin_pct"), F.concat_ws(" ", "product_name", "sku")),
+        shape(sales.regional_performance(fact), "Region", rank, F.col("region"), F.col("region"), "orders", "revenue", "profit", F.col("revenue_share_pct"), F.col("region")),
+        shape(sales.customer_lifetime_value(everything, t.customers, 50), "Customer", rank, F.col("company_name"), F.col("region"), "orders", "lifetime_value", none, none, F.concat_ws(" ", "company_name", "region")),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def dashboard_search_export(
+    spark: SparkSession, folder: str, start: dt.date = dt.date(2026, 1, 1), end: dt.date = dt.date(2026, 12, 31), search: str = "or"
+) -> DataFrame:
+    """Write each tenant's dashboard CSV for a period and a search term, and return the rows written."""
+    rows = pin(searched_dashboard(Tables(spark, folder), start, end, search))
+    shown = rows.repartition(ORG).sortWithinPartitions(ORG, "section", "rank").drop("rank")
+    export.write_tenant_csv(shown, new_folder(spark, "dashboard-search-csv"))
+    return rows
+
+
 def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant dashboard bundle stacked by section: tiles, monthly chart, top 5
     products, regions, sentiment, the first four risk alerts and source counts."""
