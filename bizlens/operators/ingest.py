@@ -66,17 +66,25 @@ def row_verdicts(uploads: DataFrame) -> DataFrame:
     )
 
 
-def file_verdicts(uploads: DataFrame, imports: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
-    """Per import: line counts by verdict, the first bad line, and whether the file is acceptable."""
-    v = row_verdicts(uploads) if verdicts is None else verdicts
+def line_counts(verdicts: DataFrame) -> DataFrame:
+    """Per file with any lines: how many there are by verdict, and the first bad one."""
     is_err = F.col("verdict").isin(*ERRORS)
-    per = v.groupBy(ORG, "import_id").agg(
+    return verdicts.groupBy(ORG, "import_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("verdict") == "accepted").alias("accepted_lines"),
         F.count_if(F.col("verdict") == "skipped").alias("skipped_lines"),
         F.count_if(is_err).alias("error_lines"),
         F.min(F.when(is_err, F.struct(F.col("line_no").alias("line"), F.col("verdict").alias("verdict")))).alias("_first"),
     )
+
+
+def file_verdicts(uploads: DataFrame, imports: DataFrame) -> DataFrame:
+    """Per import: line counts by verdict, the first bad line, and whether the file is acceptable."""
+    return judge_files(line_counts(row_verdicts(uploads)), imports)
+
+
+def judge_files(per: DataFrame, imports: DataFrame) -> DataFrame:
+    """Whether each import is acceptable by the line counts of its file; one without lines isn't."""
     zero = F.lit(0).cast("bigint")
     out = imports.select(ORG, F.col("id").alias("import_id")).join(per, [ORG, "import_id"], "left")
     return out.select(
@@ -159,13 +167,13 @@ def screened_verdicts(uploads: DataFrame, imports: DataFrame) -> DataFrame:
     return row_verdicts(uploads.join(passed, "import_id", "left_semi"))
 
 
-def import_outcomes(verdicts: DataFrame, imports: DataFrame, orders: DataFrame) -> DataFrame:
-    """What becomes of each file when every tenant's imports run in order.
+def import_outcomes(counts: DataFrame, imports: DataFrame, orders: DataFrame) -> DataFrame:
+    """What becomes of each file when every tenant's imports run in order, given the line counts of each.
 
     One row per import: its line counts and first bad line, the screening `reason`,
     `_applied`, `_live` (not emptied by a later replace) and `_base_survives`.
     """
-    fv = file_verdicts(verdicts, imports, verdicts).drop(ORG)
+    fv = judge_files(counts, imports).drop(ORG)
     screen = screen_files(imports).select("import_id", "accepted", "reason")
     files = imports.select(ORG, F.col("id").alias("import_id"), "mode", "created_at").join(fv, "import_id").join(screen, "import_id")
     ok = F.col("file_ok") & F.col("accepted")
@@ -237,7 +245,7 @@ def order_lines(verdicts: DataFrame, outcomes: DataFrame, customers: DataFrame,
 def replay(uploads: DataFrame, imports: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines that running every tenant's imports in order leaves in the business model."""
     verdicts = screened_verdicts(uploads, imports)
-    return order_lines(verdicts, import_outcomes(verdicts, imports, orders), customers, products)
+    return order_lines(verdicts, import_outcomes(line_counts(verdicts), imports, orders), customers, products)
 
 
 def quarantined_lines(verdicts: DataFrame) -> DataFrame:

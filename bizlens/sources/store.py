@@ -63,7 +63,7 @@ def apply_import(tables: dict[str, DataFrame], uploads: DataFrame, imports: Data
     also holds `order_lines` (with the order each line became) and `import_log`. Returns its number.
     """
     verdicts = pin(ingest.screened_verdicts(uploads, imports))
-    outcomes = pin(ingest.import_outcomes(verdicts, imports, tables["sales_orders"]))
+    outcomes = pin(ingest.import_outcomes(ingest.line_counts(verdicts), imports, tables["sales_orders"]))
     lines = pin(ingest.order_lines(verdicts, outcomes, tables["customers"], tables["products"]))
     left = ingest.purge_tenants(tables, outcomes.where("not _base_survives").select(ORG))
     for name, records in ingest.complete_records(ingest.business_records(lines, tables["customers"], tables["products"]), F.current_timestamp()).items():

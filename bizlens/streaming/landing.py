@@ -9,6 +9,12 @@ micro-batch into state tables under a state folder with `foreachBatch`:
 * `imports/`: import-log rows by batch; readers keep one row per import id.
 * `daily/`: revenue totals per (tenant, file, sale date) of the file's valid
   lines, rewritten only for the files a batch touched.
+* `verdicts/` and `counts/`: the parsed and checked lines of each file, and how many there
+  are by verdict, also rewritten only for those files.
+
+A batch costs what its own files cost. Which files apply, and which of them a later `replace`
+empties, follows at any time from the counts and the import log, one row for each file, so files may
+land in any order.
 
 Every batch step is idempotent, so a batch replayed after a restart changes
 nothing; progress lives in each query's checkpoint folder.
@@ -22,11 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bizlens.operators import flat
-from bizlens.sources import export
+from bizlens.operators import flat, ingest
 
 ORG = "organization_id"
 
+DAILY = f"{ORG} string, sale_date date, records long, revenue decimal(38,6), orders long, cancelled long"
+LINES = (
+    f"{ORG} string, import_id string, line_no int, order_date date, customer_name string, customer_region string, product_name string, "
+    "quantity long, unit_price decimal(14,2), unit_cost decimal(14,2), line_revenue decimal(16,2)"
+)
+
 UPLOAD_SCHEMA = T.StructType(
     [T.StructField(ORG, T.StringType()), T.StructField("import_id", T.StringType()), T.StructField("line_no", T.IntegerType())]
     + [T.StructField(c, T.StringType()) for c in flat.DATA_COLUMNS]
@@ -53,6 +64,8 @@ class LandingState:
         self.lines_path = f"{self.state_dir}/lines"
         self.imports_path = f"{self.state_dir}/imports"
         self.daily_path = f"{self.state_dir}/daily"
+        self.verdicts_path = f"{self.state_dir}/verdicts"
+        self.counts_path = f"{self.state_dir}/counts"
 
     def lines(self) -> DataFrame | None:
         raw = _read(self.spark, self.lines_path)
@@ -70,24 +83,37 @@ class LandingState:
     def daily(self) -> DataFrame | None:
         return _read(self.spark, self.daily_path)
 
+    def verdicts(self) -> DataFrame | None:
+        return _read(self.spark, self.verdicts_path)
+
+    def counts(self) -> DataFrame | None:
+        return _read(self.spark, self.counts_path)
+
     # -- batch steps: each rewrites only partitions named by its own batch id ----------
 
     def add_lines(self, batch: DataFrame, batch_id: int) -> None:
         new = flat.distinct_lines(batch.select(*UPLOAD_SCHEMA.fieldNames())).withColumn("_batch", F.lit(batch_id))
         new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("import_id", "_batch").parquet(self.lines_path)
         if not batch.isEmpty():
-            self._refresh_daily(batch.select("import_id").distinct())
-
-    def _refresh_daily(self, touched: DataFrame) -> None:
-        lines = self.lines().join(touched, "import_id", "left_semi").withColumn("seq", F.lit(0))
-        valid = flat.valid_flat_rows(lines).where(F.col("sale_date").isNotNull())
+            # All lines of the files in this batch, those of earlier batches too.
+            touched = self.lines().join(batch.select("import_id").distinct(), "import_id", "left_semi")
+            self._refresh_daily(touched)
+            self._replace_files(ingest.row_verdicts(touched), self.verdicts_path)
+            fresh = self.verdicts().join(batch.select("import_id").distinct(), "import_id", "left_semi")
+            self._replace_files(ingest.line_counts(fresh), self.counts_path)
+
+    def _replace_files(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("import_id").parquet(path)
+
+    def _refresh_daily(self, lines: DataFrame) -> None:
+        valid = flat.valid_flat_rows(lines.withColumn("seq", F.lit(0))).where(F.col("sale_date").isNotNull())
         partials = valid.groupBy(ORG, "import_id", "sale_date").agg(
             F.count(F.lit(1)).alias("records"),
             F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
             F.sum("orders").cast("bigint").alias("orders"),
             F.sum("cancelled").cast("bigint").alias("cancelled"),
         )
-        partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("import_id").parquet(self.daily_path)
+        self._replace_files(partials, self.daily_path)
 
     def add_imports(self, batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
@@ -129,10 +155,12 @@ def daily_totals(state: LandingState) -> DataFrame:
     """Per tenant and sale date: totals over the lines of live files, as of the state now.
 
     A replace import retires earlier files through `active_imports`, so their
-    totals drop out; lines that land late update their day on the next batch.
+    totals drop out; lines that land late update their day on the next batch. Before anything has
+    landed there are none.
     """
-    daily = state.daily()
-    imports = state.imports()
+    daily, imports = state.daily(), state.imports()
+    if daily is None or imports is None:
+        return state.spark.createDataFrame([], DAILY)
     live = flat.active_imports(imports).select(ORG, "import_id")
     return (
         daily.join(live, [ORG, "import_id"], "left_semi")
@@ -146,6 +174,13 @@ def daily_totals(state: LandingState) -> DataFrame:
     )
 
 
-def write_landed_import(state: LandingState, orders: DataFrame, customers: DataFrame, products: DataFrame, target: str) -> DataFrame:
-    """Import the files landed so far, as the batch import does, log included; returns the order lines written."""
-    return export.write_import(state.lines(), state.imports(), orders, customers, products, target)
+def imported_lines(state: LandingState, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The order lines that the files landed so far leave, the same as those of a batch import.
+
+    No file is parsed again: each was when it landed. Before anything has landed there are none.
+    """
+    verdicts, counts, imports = state.verdicts(), state.counts(), state.imports()
+    if verdicts is None or imports is None:
+        return state.spark.createDataFrame([], LINES)
+    outcomes = ingest.import_outcomes(counts, imports, orders)
+    return ingest.order_lines(verdicts, outcomes, customers, products).select(*ingest.PUBLIC_LINE_COLUMNS)

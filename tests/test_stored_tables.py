@@ -25,7 +25,8 @@ def applied(spark, sf0001, tmp_path_factory):
 def test_emptied_tenants_have_only_imported_rows(applied):
     before, versions = applied
     after = versions.tables()
-    outcomes = ingest.import_outcomes(ingest.screened_verdicts(before.sales_uploads, before.dataset_imports), before.dataset_imports, before.sales_orders)
+    counts = ingest.line_counts(ingest.screened_verdicts(before.sales_uploads, before.dataset_imports))
+    outcomes = ingest.import_outcomes(counts, before.dataset_imports, before.sales_orders)
     emptied = outcomes.where("not _base_survives").select("organization_id").distinct()
     assert emptied.count() > 0
     for name in BUSINESS_TABLES:
