@@ -7,6 +7,7 @@ import os
 import random
 import textwrap
 
+import numpy as np
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -51,8 +52,6 @@ def test_shards_are_even_and_gapless(docs):
 
 
 def test_hypergeometric_mean():
-    import numpy as np
-
     rng = np.random.default_rng(1)
     draws = [sharding.draw_hypergeometric(rng, 30, 70, 50) for _ in range(3000)]
     assert abs(np.mean(draws) - 15) < 0.2 and abs(np.var(draws) - 5.3) < 0.6
@@ -132,6 +131,26 @@ def test_linked_vectors(spark):
     assert {i for i in found if found[i].component_id == 1} == {1, 2, 3, 11}
 
 
+def test_links_between_vectors_equal_a_comparison_of_all(spark):
+    # Random vectors, with planted pairs just above and below the limit.
+    rng = np.random.default_rng(8)
+    base, noise = rng.normal(size=(2, 1500, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    noise -= (noise * base).sum(1, keepdims=True) * base
+    noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+    cosine = np.where(np.arange(500) % 5 == 0, 0.925, rng.uniform(0.931, 0.95, 500))[:, None]
+    near = cosine * base[:500] + np.sqrt(1 - cosine**2) * noise[:500]
+    rows = np.vstack([base, near]).astype(np.float32)
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= vectors.SIMILARITY).sum(1) - 1
+    table = spark.createDataFrame([(i, row.tolist(), 1) for i, row in enumerate(rows)], "vec_id long, embedding array<float>, label int")
+    found = by_id(vectors.link_vectors(table))
+    links = np.array([found[i].n_links for i in range(len(rows))])
+    assert (links <= wanted).all() and links.sum() >= 0.95 * wanted.sum() and wanted.sum() == 800
+    for size in (10**4, 10**6, 10**9):
+        assert vectors.choose_hashes(size, 64, 0.93, 0.99)[1] == {10**4: 2, 10**6: 3, 10**9: 5}[size]
+
+
 def test_components_of_a_chain(spark):
     edges = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).where("a <> 100")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
