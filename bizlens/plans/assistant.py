@@ -72,9 +72,8 @@ def _fmt(c) -> F.Column:
 def message_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The figure each data, risk or sentiment question asks for.
 
-    Answers come from the resolved live file; with no live file they fall back to
-    the tenant's business model (top product, top region or total revenue).
-    Sentiment and risk answers use the tenant's live data as a whole.
+    Answers come from the resolved live file, sentiment and risks too; with no live file they
+    fall back to the tenant's business model (top product, top region or total revenue).
     """
     t = Tables(spark, folder)
     live = flat.live_flat_rows(t.sales_uploads, t.dataset_imports)
@@ -107,8 +106,11 @@ def message_answers(spark: SparkSession, folder: str) -> DataFrame:
         extreme("customer"), keys, "left"
     ).join(trend, keys, "left")
 
-    verdict = sentiment.sentiment_summary(live).select(ORG, F.col("score").alias("_sent"), F.col("label").alias("_sent_label"))
-    risks = risk.risk_register(valid, live).groupBy(ORG).agg(F.count(F.lit(1)).alias("_risks"))
+    # Both reports are made per organization; here every file stands for one of its own.
+    alone = live.withColumn(ORG, F.col("import_id"))
+    of_file = F.col(ORG).alias("import_id")
+    verdict = sentiment.sentiment_summary(alone).select(of_file, F.col("score").alias("_sent"), F.col("label").alias("_sent_label"))
+    risks = risk.risk_register(flat.valid_flat_rows(alone), alone).groupBy(of_file).agg(F.count(F.lit(1)).alias("_risks"))
     fact = sales.sales_fact(t.sales_orders, t.sales_order_items, t.products, t.customers)
     model_product = sales.product_performance(fact, 1).select(ORG, F.col("product_name").alias("_m_product"))
     model_region = sales.regional_performance(fact).where(F.col("rank") == 1).select(ORG, F.col("region").alias("_m_region"))
@@ -116,8 +118,8 @@ def message_answers(spark: SparkSession, folder: str) -> DataFrame:
 
     j = (
         res.join(files, keys, "left")
-        .join(verdict, ORG, "left")
-        .join(risks, ORG, "left")
+        .join(verdict, "import_id", "left")
+        .join(risks, "import_id", "left")
         .join(model_product, ORG, "left")
         .join(model_region, ORG, "left")
         .join(model_total, ORG, "left")

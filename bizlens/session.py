@@ -45,10 +45,13 @@ def build_session(
 def use_checkpoint_dir(spark: SparkSession) -> str:
     """Point checkpoints at the shared folder that `spark.checkpoint.dir` names.
 
-    Where it is unset, they go below the warehouse folder, which every executor reaches too.
+    Where it is unset, local sessions use a folder below the warehouse; on a cluster that may be a
+    disk of the driver alone, so the setting is needed there.
     """
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
+        if not spark.conf.get("spark.checkpoint.dir", None) and not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that every executor reaches")
         below_warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or below_warehouse)
     return sc.getCheckpointDir()
