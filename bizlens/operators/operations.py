@@ -49,7 +49,7 @@ def sales_listing(orders, items, customers, status=None, search=None) -> DataFra
     )
 
 
-def finance_listing(transactions: DataFrame, accounts: DataFrame, transaction_type=None, account_type=None) -> DataFrame:
+def finance_rows(transactions: DataFrame, accounts: DataFrame, transaction_type=None, account_type=None) -> DataFrame:
     t = transactions
     if transaction_type is not None:
         t = t.where(F.col("transaction_type") == transaction_type)
@@ -58,9 +58,13 @@ def finance_listing(transactions: DataFrame, accounts: DataFrame, transaction_ty
     )
     if account_type is not None:
         a = a.where(F.col("account_type") == account_type)
-    rows = t.select(
+    return t.select(
         ORG, F.col("id").alias("transaction_id"), "account_id", "transaction_date", "transaction_type", "amount"
     ).join(a, [ORG, "account_id"])
+
+
+def finance_listing(transactions: DataFrame, accounts: DataFrame, transaction_type=None, account_type=None) -> DataFrame:
+    rows = finance_rows(transactions, accounts, transaction_type, account_type)
     return number_rows(rows, [ORG], [F.col("transaction_date").desc(), F.col("transaction_id").asc()]).select(
         ORG,
         "position",
@@ -74,7 +78,7 @@ def finance_listing(transactions: DataFrame, accounts: DataFrame, transaction_ty
     )
 
 
-def inventory_listing(stock: DataFrame, products: DataFrame, warehouse_id=None, low_stock: bool | None = None) -> DataFrame:
+def inventory_rows(stock: DataFrame, products: DataFrame, warehouse_id=None, low_stock: bool | None = None) -> DataFrame:
     s = stock
     if warehouse_id is not None:
         s = s.where(F.col("warehouse_id") == warehouse_id)
@@ -85,7 +89,11 @@ def inventory_listing(stock: DataFrame, products: DataFrame, warehouse_id=None,
     if low_stock is not None:
         low = F.col("quantity_on_hand") <= F.col("reorder_level")
         rows = rows.where(low if low_stock else ~low)
-    rows = rows.withColumn("available", (F.col("quantity_on_hand") - F.col("quantity_reserved")).cast("int"))
+    return rows.withColumn("available", (F.col("quantity_on_hand") - F.col("quantity_reserved")).cast("int"))
+
+
+def inventory_listing(stock: DataFrame, products: DataFrame, warehouse_id=None, low_stock: bool | None = None) -> DataFrame:
+    rows = inventory_rows(stock, products, warehouse_id, low_stock)
     return number_rows(rows, [ORG], [F.col("available").asc(), F.col("stock_id").asc()]).select(
         ORG,
         "position",
@@ -101,14 +109,14 @@ def inventory_listing(stock: DataFrame, products: DataFrame, warehouse_id=None,
     )
 
 
-def support_listing(tickets: DataFrame, customers: DataFrame, status=None, priority=None) -> DataFrame:
+def support_rows(tickets: DataFrame, customers: DataFrame, status=None, priority=None) -> DataFrame:
     t = tickets
     if status is not None:
         t = t.where(F.col("status") == status)
     if priority is not None:
         t = t.where(F.col("priority") == priority)
     c = customers.select(ORG, F.col("id").alias("customer_id"), F.col("company_name").alias("customer_name"))
-    rows = t.select(
+    return t.select(
         ORG,
         F.col("id").alias("ticket_id"),
         "ticket_number",
@@ -119,6 +127,10 @@ def support_listing(tickets: DataFrame, customers: DataFrame, status=None, prior
         "opened_at",
         "resolved_at",
     ).join(c, [ORG, "customer_id"])
+
+
+def support_listing(tickets: DataFrame, customers: DataFrame, status=None, priority=None) -> DataFrame:
+    rows = support_rows(tickets, customers, status, priority)
     return number_rows(rows, [ORG], [F.col("opened_at").desc(), F.col("ticket_id").asc()]).select(
         ORG,
         "position",
@@ -133,13 +145,13 @@ def support_listing(tickets: DataFrame, customers: DataFrame, status=None, prior
     )
 
 
-def employee_listing(employees: DataFrame, department_id=None, employment_status=None) -> DataFrame:
+def employee_rows(employees: DataFrame, department_id=None, employment_status=None) -> DataFrame:
     e = employees
     if department_id is not None:
         e = e.where(F.col("department_id") == department_id)
     if employment_status is not None:
         e = e.where(F.col("employment_status") == employment_status)
-    rows = e.select(
+    return e.select(
         ORG,
         F.col("id").alias("employee_id"),
         "employee_number",
@@ -151,12 +163,16 @@ def employee_listing(employees: DataFrame, department_id=None, employment_status
         "salary",
         "employment_status",
     )
+
+
+def employee_listing(employees: DataFrame, department_id=None, employment_status=None) -> DataFrame:
+    rows = employee_rows(employees, department_id, employment_status)
     return number_rows(rows, [ORG], [F.col("employee_number").asc(), F.col("employee_id").asc()]).select(
         ORG, "position", *[c for c in rows.columns if c != ORG]
     )
 
 
-def customer_listing(customers: DataFrame, region=None, status=None, search=None) -> DataFrame:
+def customer_rows(customers: DataFrame, region=None, status=None, search=None) -> DataFrame:
     c = customers
     if region is not None:
         c = c.where(F.col("region") == region)
@@ -164,7 +180,7 @@ def customer_listing(customers: DataFrame, region=None, status=None, search=None
         c = c.where(F.col("status") == status)
     if search:
         c = c.where(name_search(F.col("company_name"), search))
-    rows = c.select(
+    return c.select(
         ORG,
         F.col("id").alias("customer_id"),
         "customer_number",
@@ -174,6 +190,10 @@ def customer_listing(customers: DataFrame, region=None, status=None, search=None
         "status",
         "created_at",
     )
+
+
+def customer_listing(customers: DataFrame, region=None, status=None, search=None) -> DataFrame:
+    rows = customer_rows(customers, region, status, search)
     return number_rows(rows, [ORG], [F.col("company_name").asc(), F.col("customer_id").asc()]).select(
         ORG, "position", *[c for c in rows.columns if c != ORG]
     )

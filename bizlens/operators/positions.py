@@ -55,6 +55,34 @@ def number_rows(
     )
 
 
+def numbered_between(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    first: int,
+    last: int,
+    name: str = "position",
+    total: str = "total",
+) -> DataFrame:
+    """Rows `first` to `last` of each group in `order`, with their number and the group's row count.
+
+    Rows are spread over ranges of (group, order) without sorting them. The counts of the
+    ranges tell which of them hold the wanted rows, and only those are sorted, so a page deep
+    inside a very large group costs one range, not the group. `order` must be a total order.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc() for c in by] + _cols(order)
+    # Range limits are drawn anew on every run, so both uses below must read the same ranges.
+    ranged = pin(df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id()))
+    ranges = ranged.groupBy("_range", *by).agg(F.count(F.lit(1)).alias("_rows"))
+    group = Window.partitionBy(*by)
+    ranges = ranges.withColumn("_end", F.sum("_rows").over(group.orderBy("_range"))).withColumn(total, F.sum("_rows").over(group))
+    wanted = ranges.where((F.col("_end") >= first) & (F.col("_end") - F.col("_rows") < last))
+    near = ranged.join(wanted.withColumn("_before", F.col("_end") - F.col("_rows")).drop("_rows", "_end"), ["_range", *by])
+    position = F.row_number().over(group.orderBy(*_cols(order))) + F.min("_before").over(group)
+    return near.withColumn(name, position.cast("bigint")).where(F.col(name).between(first, last)).drop("_range", "_before")
+
+
 def top_k(
     df: DataFrame,
     by: Sequence[str],

@@ -7,38 +7,85 @@ from pyspark.sql import functions as F
 
 from bizlens.catalog import Tables
 from bizlens.operators import operations as ops
-from bizlens.operators.positions import top_k
+from bizlens.operators.positions import numbered_between, top_k
 
 ORG = "organization_id"
-SORT_KEYS = ("order_date", "order_number", "revenue", "status")
 
-
-def paginate(rows: DataFrame, sort_by: str, order: str = "desc", page: int = 1, page_size: int = 25, key: str = "order_id") -> DataFrame:
-    """One page per tenant of `rows` sorted by `sort_by`, with totals and page count.
-
-    Only the first page * page_size rows of each tenant are ranked (a per-partition
-    limit before the shuffle), so deep tenants cost no full sort.
+# Spark limits each group before the shuffle only up to this many rows (its default setting).
+LIMITED_ROWS = 1000
+
+# For each listing: its row id, then the keys it may be sorted by and their columns; the first is the default.
+LISTINGS = {
+    "sales": ("order_id", {"order_date": "order_date", "order_number": "order_number", "revenue": "revenue", "status": "status"}),
+    "finance": (
+        "transaction_id",
+        {"transaction_date": "transaction_date", "amount": "amount", "account": "account_code", "transaction_type": "transaction_type"},
+    ),
+    "inventory": (
+        "stock_id",
+        {"available": "available", "product": "product_name", "quantity_on_hand": "quantity_on_hand", "warehouse": "warehouse_id"},
+    ),
+    "support": ("ticket_id", {"opened_at": "opened_at", "priority": "priority", "status": "status", "ticket_number": "ticket_number"}),
+    "employees": (
+        "employee_id",
+        {"employee_number": "employee_number", "hire_date": "hire_date", "last_name": "last_name", "salary": "salary"},
+    ),
+    "customers": (
+        "customer_id",
+        {"company_name": "company_name", "created_at": "created_at", "customer_number": "customer_number", "region": "region"},
+    ),
+}
+
+
+def paginate(rows: DataFrame, listing: str, sort_by: str | None = None, order: str = "desc", page: int = 1, page_size: int = 25) -> DataFrame:
+    """One page per tenant of a listing's `rows`, ties by row id, with `row_in_page`, `total` and `pages`.
+
+    Early pages rank only the first rows of each tenant, which Spark limits before the shuffle.
+    Later pages sort just the range of values that holds them. A page beyond the end is empty.
     """
-    if sort_by not in SORT_KEYS:
-        raise ValueError(f"sort_by must be one of {SORT_KEYS}")
+    key, sort_keys = LISTINGS[listing]
+    sort_by = sort_by or next(iter(sort_keys))
+    if sort_by not in sort_keys:
+        raise ValueError(f"sort_by must be one of {sorted(sort_keys)}")
     if order not in ("asc", "desc"):
         raise ValueError("order must be asc or desc")
     if page < 1 or not 1 <= page_size <= 100:
         raise ValueError("page must be >= 1 and page_size between 1 and 100")
-    c = F.col(sort_by)
-    first = page * page_size
-    ranked = top_k(rows, [ORG], [c.asc() if order == "asc" else c.desc(), F.col(key).asc()], first, "_k")
-    totals = rows.groupBy(ORG).agg(F.count(F.lit(1)).alias("total"))
-    page_rows = ranked.where(F.col("_k") > first - page_size).join(totals, ORG)
-    return page_rows.select(
+    column = F.col(sort_keys[sort_by])
+    by_value = [column.asc() if order == "asc" else column.desc(), F.col(key).asc()]
+    last = page * page_size
+    before = last - page_size
+    if last <= LIMITED_ROWS:
+        totals = rows.groupBy(ORG).agg(F.count(F.lit(1)).alias("total"))
+        found = top_k(rows, [ORG], by_value, last, "position").where(F.col("position") > before).join(totals, ORG)
+    else:
+        found = numbered_between(rows, [ORG], by_value, before + 1, last)
+    return found.select(
         ORG,
-        (F.col("_k") - (first - page_size)).cast("int").alias("row_in_page"),
-        "order_id", "order_date", "order_number", "status", "revenue",
-        F.col("total").cast("bigint"),
+        (F.col("position") - before).cast("int").alias("row_in_page"),
+        *[c for c in rows.columns if c != ORG],
+        F.col("total").cast("bigint").alias("total"),
         F.ceil(F.col("total") / page_size).cast("bigint").alias("pages"),
     )
 
 
+def listing_rows(t: Tables, listing: str) -> DataFrame:
+    """The rows of one of the six listings, in no order."""
+    if listing == "sales":
+        return ops.sales_rows(t.sales_orders, t.sales_order_items, t.customers)
+    if listing == "finance":
+        return ops.finance_rows(t.finance_transactions, t.finance_accounts)
+    if listing == "inventory":
+        return ops.inventory_rows(t.inventory_stock, t.products)
+    if listing == "support":
+        return ops.support_rows(t.support_tickets, t.customers)
+    if listing == "employees":
+        return ops.employee_rows(t.employees)
+    if listing == "customers":
+        return ops.customer_rows(t.customers)
+    raise ValueError(f"listing must be one of {sorted(LISTINGS)}")
+
+
 PAGINATED_LISTING_SQL = """
 WITH r AS (SELECT organization_id, sales_order_id, sum(quantity * unit_price - discount_amount) AS revenue
            FROM sales_order_items GROUP BY 1, 2),
@@ -54,11 +101,18 @@ FROM k WHERE n <= 25
 """
 
 
+def listing_page(
+    spark: SparkSession, folder: str, listing: str, sort_by: str | None = None, order: str = "desc", page: int = 1, page_size: int = 25
+) -> DataFrame:
+    """One page of each tenant's sales, finance, inventory, support, employees or customers listing."""
+    return paginate(listing_rows(Tables(spark, folder), listing), listing, sort_by, order, page, page_size)
+
+
 def paginated_listing(spark: SparkSession, folder: str, sort_by: str = "order_date", order: str = "desc", page: int = 1, page_size: int = 25) -> DataFrame:
     """One page of each tenant's sales listing, with total rows and page count."""
-    t = Tables(spark, folder)
-    rows = ops.sales_rows(t.sales_orders, t.sales_order_items, t.customers)
-    return paginate(rows, sort_by, order, page, page_size)
+    return listing_page(spark, folder, "sales", sort_by, order, page, page_size).select(
+        ORG, "row_in_page", "order_id", "order_date", "order_number", "status", "revenue", "total", "pages"
+    )
 
 
 SEARCH_TERM = "north"

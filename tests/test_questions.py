@@ -28,3 +28,28 @@ def test_sentiment_of_the_file_in_question(spark, sf001):
     lines = flat.live_flat_rows(t.sales_uploads, t.dataset_imports).where(F.col("import_id") == one.import_id)
     verdict = sentiment.sentiment_summary(lines).first()
     assert one.value == " ".join(str(x) for x in (verdict.score, verdict.label) if x is not None)
+
+
+def test_messages_meet_only_the_files_they_may_name(spark):
+    """File names and messages are made up for the test."""
+    days = spark.sql("select explode(sequence(date'2000-01-01', date'2026-12-31')) d")
+    files = days.selectExpr(
+        "'t' organization_id", "'f' || row_number() over (order by d) import_id", "'Sales_' || d || '.csv' original_name",
+        "cast(row_number() over (order by d) as int) seq",
+    ).union(spark.createDataFrame([("t", "short", "q1.xlsx", 20000), ("t", "old", "Q2.csv", 20001), ("t", "new", "q2.xlsx", 20002)], "a string, b string, c string, d int"))
+    texts = {
+        "a": "what about sales_2024-02-29.csv?", "b": "sales_2024-02-29 or sales_2024-03-01", "c": "sales_2024", "d": "faq1", "e": "compare q2.csv",
+        "f": "", "g": "q",
+    }
+    asked = spark.createDataFrame([("t", k, v) for k, v in texts.items()], "organization_id string, message_id string, context string")
+    found = {r.message_id: r.file.import_id for r in questions.named_files(asked, files).collect()}
+    ids = {r.original_name: r.import_id for r in files.where("original_name like 'Sales_2024-0%'").collect()}
+    assert found == {"a": ids["Sales_2024-02-29.csv"], "b": ids["Sales_2024-03-01.csv"], "d": "short", "e": "new"}
+    index = questions.file_index(files)
+    assert index.groupBy("part").count().agg(F.max("count")).first()[0] < 100
+
+
+def test_file_without_a_stem_is_always_named(spark):
+    files = spark.createDataFrame([("t", "f", ".csv", 1)], "organization_id string, import_id string, original_name string, seq int")
+    asked = spark.createDataFrame([("t", "m", "hello")], "organization_id string, message_id string, context string")
+    assert questions.named_files(asked, files).first().file.import_id == "f"
