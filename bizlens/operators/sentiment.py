@@ -1,14 +1,15 @@
 """Customer sentiment from ratings or free-text feedback, rolled up per tenant.
 
-Ratings pick their scale from the observed range. Text is scored per cell with a
-word lexicon and a few rules (negation, intensifiers, contrast after "but",
-exclamation): words are exploded with the three words before them, joined to the
-lexicon, summed per text, then averaged per tenant.
+Ratings pick their scale from the observed range. Text is scored with a word lexicon
+and a few rules (negation, intensifiers, contrast after "but", exclamation): words are
+exploded with the three words before them, joined to the lexicon and summed per text.
+Each different text is scored once, then averaged per tenant by how often it occurs.
+The lexicon is a table: the general one below, or one learned from rated feedback.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.text import parse_number, strip_ws
@@ -51,20 +52,23 @@ NEGATION_FACTOR = -0.74
 EXCLAMATION = 0.292
 NORMALIZER = 15.0
 
-_WORD = r"[a-z]+(?:'[a-z]+)?"
+_WORD = r"[\p{L}\p{M}\p{Nd}]+(?:'[\p{L}\p{M}\p{Nd}]+)*"
 
 
-def _lexicon(spark) -> DataFrame:
+def general_lexicon(spark: SparkSession) -> DataFrame:
+    """The built-in English word values as a table (word, base)."""
     return spark.createDataFrame(list(LEXICON.items()), "word string, base double")
 
 
-def text_scores(texts: DataFrame, keys: list[str], column: str = "t") -> DataFrame:
+def text_scores(texts: DataFrame, keys: list[str], column: str = "t", lexicon: DataFrame | None = None) -> DataFrame:
     """Compound score in [-1, 1] per text: summed word valences, normalized s / sqrt(s^2 + 15).
 
-    Each word travels with the three words before it, so negators and intensifiers
-    are read without a window; only words found in the lexicon survive the join,
-    which broadcasts the fixed-size lexicon.
+    `lexicon` holds (word, base); a word may be a pair of words with a space between, whose
+    value then stands for its second word as it is. Each word travels with the three words
+    before it, so negators and intensifiers are read without a window.
     """
+    # The built-in table has a fixed size; Spark decides about any other.
+    lexicon = F.broadcast(general_lexicon(texts.sparkSession)) if lexicon is None else lexicon
     t = F.col(column)
     words = F.regexp_extract_all(F.lower(t), F.lit(_WORD), 0)
     n = F.size(words)
@@ -83,7 +87,12 @@ def text_scores(texts: DataFrame, keys: list[str], column: str = "t") -> DataFra
         *keys, "_but", (F.col("_pos") + 1).alias("_i"), F.col("_tok.w").alias("word"),
         F.col("_tok.p1").alias("p1"), F.col("_tok.p2").alias("p2"), F.col("_tok.p3").alias("p3"),
     )
-    hits = tokens.join(F.broadcast(_lexicon(texts.sparkSession)), "word")
+    pairs = lexicon.where(F.col("word").contains(" ")).select(F.col("word").alias("_pair"), F.col("base").alias("_pair_base"))
+    hits = (
+        tokens.join(lexicon, "word", "left")
+        .join(pairs, F.concat_ws(" ", "p1", "word") == F.col("_pair"), "left")
+        .where("base is not null or _pair_base is not null")
+    )
     boost = F.lit(0.0)
     for c, decay in (("p1", 1.0), ("p2", 0.95), ("p3", 0.9)):
         w = F.col(c)
@@ -92,6 +101,7 @@ def text_scores(texts: DataFrame, keys: list[str], column: str = "t") -> DataFra
     v = F.when(base > 0, base + boost).when(base < 0, base - boost).otherwise(0.0)
     negated = F.coalesce(F.col("p1").isin(*NEGATORS) | F.col("p2").isin(*NEGATORS) | F.col("p3").isin(*NEGATORS), F.lit(False))
     v = F.when(negated, v * NEGATION_FACTOR).otherwise(v)
+    v = F.coalesce("_pair_base", v)
     but = F.col("_but")
     v = F.when((but > 0) & (F.col("_i") < but), v * 0.5).when((but > 0) & (F.col("_i") > but), v * 1.5).otherwise(v)
     sums = hits.groupBy(*keys).agg(F.sum(v).alias("_s"))
@@ -161,16 +171,17 @@ def rating_sentiment(live: DataFrame, column: str = "Rating") -> DataFrame:
     )
 
 
-def text_sentiment(live: DataFrame, column: str = "Feedback") -> DataFrame:
+def text_sentiment(live: DataFrame, column: str = "Feedback", lexicon: DataFrame | None = None) -> DataFrame:
     """Lexicon sentiment of non-blank feedback cells, averaged per tenant."""
-    keys = [ORG, "import_id", "line_no"]
-    texts = live.select(*keys, F.col(column).alias("t")).where(F.col("t").isNotNull() & (strip_ws("t") != ""))
-    scored = text_scores(texts, keys)
+    texts = live.select(ORG, F.col(column).alias("t")).where(F.col("t").isNotNull() & (strip_ws("t") != ""))
+    keys = [ORG, "t", "n"]
+    scored = text_scores(texts.groupBy(ORG, "t").agg(F.count(F.lit(1)).alias("n")), keys, lexicon=lexicon)
+    n, compound = F.col("n"), F.col("compound")
     g = scored.groupBy(ORG).agg(
-        F.count(F.lit(1)).alias("sample_count"),
-        F.avg("compound").alias("mean_compound"),
-        F.count_if(F.col("compound") >= 0.05).alias("positive"),
-        F.count_if(F.col("compound") <= -0.05).alias("negative"),
+        F.sum("n").alias("sample_count"),
+        (F.sum(compound * n) / F.sum("n")).alias("mean_compound"),
+        F.sum(F.when(compound >= 0.05, n).otherwise(0)).alias("positive"),
+        F.sum(F.when(compound <= -0.05, n).otherwise(0)).alias("negative"),
     )
     score = finish_score((F.col("mean_compound") + 1) / 2 * 100)
     return g.select(

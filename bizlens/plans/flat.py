@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bizlens.catalog import Tables
 from bizlens.functions.numeric import sql_ratio
 from bizlens.functions.text import FINITE_NUMBER, ISO_DATE, PLAIN_DECIMAL, PLAIN_INTEGER, WS
-from bizlens.operators import flat, profile, risk, sentiment
+from bizlens.operators import feedback, flat, profile, risk, sentiment
 
 ORG = "organization_id"
 
@@ -335,9 +335,32 @@ def rating_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment.rating_sentiment(_live(Tables(spark, folder)))
 
 
-def text_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Lexicon sentiment of free-text feedback, rolled up per tenant."""
-    return sentiment.text_sentiment(_live(Tables(spark, folder)))
+def text_sentiment(spark: SparkSession, folder: str, lexicon: DataFrame | None = None) -> DataFrame:
+    """Lexicon sentiment of free-text feedback, rolled up per tenant; `lexicon` replaces the built-in word values."""
+    return sentiment.text_sentiment(_live(Tables(spark, folder)), lexicon=lexicon)
+
+
+FEEDBACK_DRIVERS_SQL = f"""
+WITH l AS ({LIVE_FLAT_ROWS_SQL}),
+r AS (SELECT organization_id, import_id, Feedback, TRY_CAST({_strip('Rating')} AS DOUBLE) AS r FROM l
+      WHERE regexp_matches({_strip('Rating')}, '{FINITE_NUMBER}')),
+s AS (SELECT import_id, min(r) AS lo, max(r) AS hi FROM r GROUP BY 1),
+w AS (SELECT organization_id, regexp_extract_all(lower(Feedback), '[\\p{{L}}\\p{{M}}\\p{{Nd}}'']+') AS words,
+             CASE WHEN lo >= 1 AND hi <= 5 THEN (r - 1) / 4 * 100 WHEN lo >= 0 AND hi <= 10 THEN r * 10
+                  WHEN hi > lo THEN (r - lo) / (hi - lo) * 100 END AS score
+      FROM r JOIN s USING (import_id)),
+u AS (SELECT * FROM w WHERE score IS NOT NULL AND len(words) > 0),
+t AS (SELECT organization_id, avg(score) AS tenant_score FROM u GROUP BY 1),
+p AS (SELECT organization_id, score,
+             unnest(list_distinct(words || [words[i] || ' ' || words[i + 1] for i in range(1, len(words))])) AS phrase FROM u)
+SELECT organization_id, phrase, count(*) AS lines, avg(score) AS mean_score, any_value(tenant_score) AS tenant_score
+FROM p JOIN t USING (organization_id) GROUP BY 1, 2
+"""
+
+
+def feedback_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and phrases of rated feedback with the mean score of the lines that hold them."""
+    return feedback.feedback_drivers(_live(Tables(spark, folder)))
 
 
 def sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
