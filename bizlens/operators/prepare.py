@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bizlens.functions.numeric import ratio
 from bizlens.operators.clean import clean_contacts, clean_text, drop_duplicate_rows, fill_constant
 from bizlens.operators.encode import encode_label
-from bizlens.operators.validate import CUSTOMER_RULES, Rules, validation_issues
+from bizlens.operators.validate import CUSTOMER_RULES, Rules, coerced_frame, validation_issues
 from bizlens.session import pin
 
 ORG = "organization_id"
@@ -54,13 +54,17 @@ def prepare_dataset(
     labels: tuple[str, ...] = CUSTOMER_LABELS,
     contacts: tuple[str | None, str | None] = ("email", "phone"),
 ) -> Prepared:
+    """Run all steps over `df`; the report names those taken, in order."""
     by = list(rules.by)
     columns = [c for c in rules.columns if c in df.columns]
+    steps = ["validate", "drop duplicates", "type values"]
+    steps += [f"clean {c}" for c in columns if c in text_rules or c in contacts]
+    steps += [f"fill {c}" for c in fills if c in columns] + ["validate again"] + [f"encode {c}" for c in labels if c in columns]
     source = pin(df.select(*by, *columns))
     issues = validation_issues(source, rules)
     deduped = drop_duplicate_rows(source, columns, columns, columns, by)
     duplicates = deduped.select(*by, "removed").distinct()
-    cleaned = clean_text(deduped.drop("removed"), {k: v for k, v in text_rules.items() if k in columns})
+    cleaned = clean_text(coerced_frame(deduped, rules), {k: v for k, v in text_rules.items() if k in columns})
     cleaned = clean_contacts(cleaned, *[c if c in columns else None for c in contacts])
     for column, value in fills.items():
         if column in columns:
@@ -104,5 +108,6 @@ def prepare_dataset(
             F.col("missing_cells"), F.col("invalid_cells"), F.col("duplicates"), F.col("rows_out") * len(columns)
         ).alias("quality_score"),
         (F.col("remaining_errors") == 0).alias("success"),
+        F.array(*map(F.lit, steps)).alias("steps"),
     )
     return Prepared(data, issues, remaining, report)

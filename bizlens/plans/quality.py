@@ -30,9 +30,17 @@ def _prepared(spark: SparkSession, folder: str) -> prepare.Prepared:
     return prepare.prepare_dataset(_customers(Tables(spark, folder)))
 
 
-def customer_data_preparation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each tenant's customers validated, de-duplicated, cleaned, filled and encoded."""
-    return _prepared(spark, folder).data
+def customer_data_preparation(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Each tenant's customers validated, de-duplicated, cleaned, filled and encoded.
+
+    Writes `prepared_customers`, `issues`, `remaining_issues` and, last, `preparation_report`
+    below `target`, by default a new folder beside the checkpoints. Returns the prepared rows.
+    """
+    run = _prepared(spark, folder)
+    target = target or new_folder(spark, "prepared-customers")
+    export.write_tables({"prepared_customers": run.data, "issues": run.issues, "remaining_issues": run.remaining}, target)
+    export.write_tables({"preparation_report": run.report}, target)
+    return read_table(spark, target, "prepared_customers")
 
 
 def data_preparation_report(spark: SparkSession, folder: str) -> DataFrame:

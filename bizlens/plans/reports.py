@@ -20,15 +20,17 @@ ORG = "organization_id"
 RULE_COLUMNS = quality.RULE_COLUMNS
 
 
-def _fact(t: Tables) -> DataFrame:
-    return pin(sales.sales_fact(t.sales_orders, t.sales_order_items, t.products, t.customers))
+def _fact(t: Tables, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    return pin(sales.sales_fact(t.sales_orders, t.sales_order_items, t.products, t.customers, start, end))
 
 
-def executive_report(spark: SparkSession, folder: str) -> DataFrame:
+def executive_report(spark: SparkSession, folder: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Per tenant report tables stacked by section: overview, top 10 products and
-    customers, regions, the leading product and region, and four recommended actions."""
+    customers, regions, the leading product and region, and four recommended actions.
+
+    `start` and `end` bound the order dates, both included."""
     t = Tables(spark, folder)
-    fact = _fact(t)
+    fact = _fact(t, start, end)
     daily = sales.daily_revenue(fact)
     k = sales.kpi_totals(fact, t.sales_orders.select(ORG))
     growth = timeseries.period_growth(daily, "month").select(ORG, F.col("growth_pct").alias("_g"))
