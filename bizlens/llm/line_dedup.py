@@ -79,15 +79,16 @@ def neighbourhood(lines: DataFrame) -> DataFrame:
     )
 
 
-def near_repeats(lines: DataFrame) -> DataFrame:
-    """Places `at` of the lines that have an earlier line one word edit away.
+def near_repeats(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Places `at` of the lines of `min_words` words or more that have an earlier line one word edit away.
 
-    `lines` holds distinct lines as (at, words). Equal variants are joined to the earliest
+    `lines` holds distinct lines as (at, words); the earlier line may be a word shorter. Equal variants are joined to the earliest
     line of their key, and each such pair is verified on the words themselves.
     """
     around = pin(neighbourhood(lines))
-    earliest = around.groupBy("swap_key").agg(F.min("at").alias("earlier"), F.count("*").alias("n")).where("n > 1")
-    swapped = around.join(earliest.hint("rebalance"), "swap_key").where("earlier < at")
+    replaced = around.where(F.col("length") >= min_words)
+    earliest = replaced.groupBy("swap_key").agg(F.min("at").alias("earlier"), F.count("*").alias("n")).where("n > 1")
+    swapped = replaced.join(earliest.hint("rebalance"), "swap_key").where("earlier < at")
     whole = around.where("place = 0").select(F.col("at").alias("other"), F.col("whole_key").alias("drop_key"), (F.col("length") + 1).alias("length"))
     dropped = around.join(whole, ["drop_key", "length"])
     pairs = swapped.select("at", "earlier").union(
@@ -96,7 +97,8 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     sides = pairs.distinct().join(lines, "at").join(
         lines.select(F.col("at").alias("earlier"), F.col("words").alias("earlier_words")), "earlier"
     )
-    return sides.where(within_one_edit(F.col("words"), F.col("earlier_words"))).select("at").distinct()
+    long_enough = F.size("words") >= min_words
+    return sides.where(long_enough & within_one_edit(F.col("words"), F.col("earlier_words"))).select("at").distinct()
 
 
 def kept_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -107,7 +109,8 @@ def kept_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     lines = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(~is_blank(F.col("line")))
-    halves = F.when(F.col("words") >= min_words, half_keys(F.col("line"), F.col("words")))
+    # The earlier line may lack one word of a line that is just long enough.
+    halves = F.when(F.col("words") >= min_words - 1, half_keys(F.col("line"), F.col("words")))
     seen = lines.withColumn("words", word_count(F.col("line"))).select(
         "doc_id", "line_no", F.unhex(F.md5("line")).alias("line_key"), halves.alias("halves")
     )
@@ -125,7 +128,7 @@ def kept_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     placed = lines.select(F.struct("doc_id", "line_no").alias("at"), "line").withColumn("cell", cell(F.col("at")))
     likely = with_membership(placed, bit_words(paired.select(cell(F.col("at")).alias("cell"))), "cell", "likely")
     texts = likely.where("likely").dropDuplicates(["at"]).join(paired, "at", "left_semi")
-    near = near_repeats(pin(texts.select("at", F.split("line", " ").alias("words"))))
+    near = near_repeats(pin(texts.select("at", F.split("line", " ").alias("words"))), min_words)
     return (
         first.join(near, "at", "left_anti")
         .groupBy("at.doc_id")
