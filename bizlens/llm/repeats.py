@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,72 +19,33 @@ SEED = 32
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def suffix_array(text: list[int]) -> list[int]:
-    """Starts of all suffixes in ascending order, in linear time by Lyndon grouping.
+def suffix_array(text: Sequence[int]) -> list[int]:
+    """Starts of all suffixes in ascending order, by prefix doubling.
 
-    Suffixes start out grouped by their first symbol. From the highest group down, each
-    member points to the nearest earlier suffix that is not in a higher group. That suffix's
-    Lyndon prefix grows by the group's word, once for each member in a row, which moves it
-    to a new group just above its old one. In the end a group holds the suffixes with one
-    Lyndon prefix. Suffixes in a group rank as what follows that prefix, so visiting them in
-    ascending order fills every group in order.
+    Suffixes are sorted by their first few symbols. Those that still tie are sorted again by the
+    ranks of what follows, which doubles the symbols compared each time.
     """
     n = len(text)
-    symbols = sorted(set(text))
-    number = {symbol: i for i, symbol in enumerate(symbols)}
-    group = [number[symbol] for symbol in text]
-    members: list[list[int]] = [[] for _ in symbols]
-    for i, own in enumerate(group):
-        members[own].append(i)
-    below = list(range(-1, len(symbols) - 1))
-    above = [*range(1, len(symbols)), -1]
-    prefix, previous, done = [1] * n, [-1] * n, bytearray(n)
-    current = len(symbols) - 1
-    while current >= 0:
-        held = sorted(i for i in members[current] if group[i] == current)
-        members[current] = held
-        run: dict[int, int] = {}
-        for i in held:
-            j = i - 1
-            while j >= 0 and done[j]:
-                j = previous[j]
-            if j >= 0 and group[j] == current:
-                j = previous[j]
-            previous[i] = j
-            if j >= 0:
-                run[j] = run.get(j, 0) + 1
-        for i in held:
-            done[i] = 1
-        word = prefix[held[0]] if held else 0
-        fresh: dict[tuple[int, int], int] = {}
-        for j, times in sorted(run.items(), key=lambda item: -item[1]):
-            key = (group[j], times)
-            if key not in fresh:
-                old, new = group[j], len(members)
-                members.append([])
-                below.append(old)
-                above.append(above[old])
-                below[above[old]] = new
-                above[old] = new
-                fresh[key] = new
-            group[j] = fresh[key]
-            members[group[j]].append(j)
-            prefix[j] += times * word
-        current = below[current]
-    place, slot, current = [0] * len(members), 0, 0 if n else -1
-    while current >= 0:
-        place[current] = slot
-        slot += len(members[current])
-        current = above[current]
-    followers: list[list[int]] = [[] for _ in range(n + 1)]
-    for i in range(n):
-        followers[i + prefix[i]].append(i)
-    order = [0] * n
-    for rank in range(-1, n):
-        for i in followers[n if rank < 0 else order[rank]]:
-            order[place[group[i]]] = i
-            place[group[i]] += 1
-    return order
+    symbols = np.asarray(text)
+    rank = np.searchsorted(np.unique(symbols), symbols) + 1
+    base, width = int(rank.max(initial=0)) + 1, 1
+    # As many symbols as fit into one number are compared at once; 0 stands beyond the end.
+    while width < n and base**2 < 1 << 63:
+        rank = rank * base + np.append(rank[width:], np.zeros(width, np.int64))
+        base, width = base**2, 2 * width
+    order, slots, starts, key = np.arange(n), np.arange(n), np.arange(n), rank
+    rank = np.zeros(n + 1, np.int64)
+    while len(slots):
+        ascending = np.argsort(key)
+        starts, key = starts[ascending], key[ascending]
+        order[slots] = starts
+        first = np.append(True, key[1:] != key[:-1])
+        rank[starts] = slots[np.flatnonzero(first)[np.cumsum(first) - 1]] + 1
+        tied = ~(first & np.append(first[1:], True))
+        slots, starts = slots[tied], starts[tied]
+        key = rank[starts] * (n + 1) + rank[np.minimum(starts + width, n)]
+        width *= 2
+    return order.tolist()
 
 
 def stretches(text: bytes) -> np.ndarray:
@@ -141,30 +102,24 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def later_windows(table: pa.Table) -> pa.Table:
     """Windows of the passages that an earlier passage holds too, found as suffix neighbours."""
-    rows = table.select(["doc_id", "start", "windows", "passage"]).to_pylist()
-    joined, owners, offsets = bytearray(), [], []
-    for number, row in enumerate(rows):
-        joined += row["passage"]
-        owners += [number] * len(row["passage"])
-        offsets += range(len(row["passage"]))
-    text, found, run, before = bytes(joined), [], [], None
-
-    def close() -> None:
-        first = min(run, default=None)
-        found.extend(place for place in run if place != first)
-        run.clear()
-
-    for at in suffix_array(list(text)):
-        row = rows[owners[at]]
-        if offsets[at] < row["windows"]:
-            window = text[at : at + LENGTH]
-            if window != before:
-                close()
-                before = window
-            run.append((row["doc_id"], row["start"] + offsets[at]))
-    close()
-    ids, starts = zip(*found) if found else ((), ())
-    return pa.table([pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array([1] * len(ids), pa.int64())], ["doc_id", "start", "windows"])
+    table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    ids, starts, windows = (table[name].to_numpy() for name in ("doc_id", "start", "windows"))
+    text = b"".join(table["passage"].to_pylist())
+    sizes = windows + LENGTH - 1
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    offset = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[owner]
+    order = np.array(suffix_array(np.frombuffer(text, np.uint8)), np.int64)
+    order = order[offset[order] < windows[owner[order]]]
+    whole = np.ndarray(len(text) - LENGTH + 1, f"V{LENGTH}", text, strides=(1,))
+    fresh = np.append(True, whole[order[1:]] != whole[order[:-1]])
+    # Passages are joined in the order of their places, so the first of equal windows is the earliest.
+    first = np.minimum.reduceat(order, np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
+    doc_id, start = ids[owner], starts[owner] + offset
+    later = np.sort(order[(doc_id[order] != doc_id[first]) | (start[order] != start[first])])
+    # Windows that follow one another in a passage make one row.
+    heads = np.flatnonzero(np.append(True, (np.diff(later) != 1) | (np.diff(owner[later]) != 0))[: len(later)])
+    counts = np.diff(np.append(heads, len(later)))
+    return pa.table([doc_id[later[heads]], start[later[heads]], counts], ["doc_id", "start", "windows"])
 
 
 def later_equal_windows(passages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import textwrap
+import time
 
 import numpy as np
 import pytest
@@ -170,6 +171,16 @@ def test_suffix_array():
         assert repeats.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffix_array_of_a_long_text_is_fast():
+    # Made-up text: a common passage between random letters, as passages around an anchor have.
+    rng = random.Random(5)
+    text = b"".join(bytes(rng.choices(b"abcdefgh ", k=60)) + b"A passage that all of these texts hold. " for _ in range(3000))
+    began = time.process_time()
+    order = repeats.suffix_array(np.frombuffer(text, np.uint8))
+    assert time.process_time() - began < 2.5e-6 * len(text)
+    assert all(text[a : a + 200] <= text[b : b + 200] for a, b in zip(order, order[1:])) and len(set(order)) == len(text)
+
+
 def test_removed_passages(docs):
     found, seen = by_id(repeats.remove_repeats(docs)), set()
     for i, text in TEXTS:
