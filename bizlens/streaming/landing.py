@@ -4,15 +4,16 @@ Two Structured Streaming queries read Parquet files as they arrive in two
 folders, one for upload lines and one for import-log rows, and fold each
 micro-batch into state tables under a state folder with `foreachBatch`:
 
-* `lines/`: upload lines by file and batch; readers keep one row per
-  (import_id, line_no), so a line delivered twice counts once.
+* `lines/`: upload lines by batch; readers keep one row per (import_id, line_no), so a line
+  delivered twice counts once.
 * `imports/`: import-log rows by batch; readers keep one row per import id.
-* `daily/`: revenue totals per (tenant, file, sale date) of the file's valid
-  lines, rewritten only for the files a batch touched.
+* `daily/`: revenue totals per (tenant, file, sale date) of the file's valid lines.
 * `verdicts/` and `counts/`: the parsed and checked lines of each file, and how many there
-  are by verdict, also rewritten only for those files.
+  are by verdict.
 
-A batch costs what its own files cost. Which files apply, and which of them a later `replace`
+The last three hold, by batch, all that is known of the files that the batch touched; of each file
+readers take the newest batch. So a batch writes a few files, however many sales files it brings,
+and costs what its own files cost. Which files apply, and which of them a later `replace`
 empties, follows at any time from the counts and the import log, one row for each file, so files may
 land in any order.
 
@@ -67,10 +68,6 @@ class LandingState:
         self.verdicts_path = f"{self.state_dir}/verdicts"
         self.counts_path = f"{self.state_dir}/counts"
 
-    def lines(self) -> DataFrame | None:
-        raw = _read(self.spark, self.lines_path)
-        return None if raw is None else flat.distinct_lines(raw).drop("_batch")
-
     def imports(self) -> DataFrame | None:
         raw = _read(self.spark, self.imports_path)
         if raw is None:
@@ -81,44 +78,64 @@ class LandingState:
         return newest.select("row.*").drop("_batch")
 
     def daily(self) -> DataFrame | None:
-        return _read(self.spark, self.daily_path)
+        return self._newest(self.daily_path)
 
     def verdicts(self) -> DataFrame | None:
-        return _read(self.spark, self.verdicts_path)
+        return self._newest(self.verdicts_path)
 
     def counts(self) -> DataFrame | None:
-        return _read(self.spark, self.counts_path)
+        return self._newest(self.counts_path)
+
+    def _newest(self, path: str) -> DataFrame | None:
+        """Of each file the rows of the last batch that touched it; counts are written last and so tell which is complete."""
+        counts = _read(self.spark, self.counts_path)
+        if counts is None:
+            return None
+        last = counts.groupBy("import_id").agg(F.max("_batch").alias("_batch"))
+        return self.spark.read.parquet(path).join(last, ["import_id", "_batch"]).drop("_batch")
 
     # -- batch steps: each rewrites only partitions named by its own batch id ----------
 
+    def _write(self, rows: DataFrame, batch_id: int, path: str) -> None:
+        rows.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "_batch"
+        ).parquet(path)
+
     def add_lines(self, batch: DataFrame, batch_id: int) -> None:
-        new = flat.distinct_lines(batch.select(*UPLOAD_SCHEMA.fieldNames())).withColumn("_batch", F.lit(batch_id))
-        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("import_id", "_batch").parquet(self.lines_path)
-        if not batch.isEmpty():
-            # All lines of the files in this batch, those of earlier batches too.
-            touched = self.lines().join(batch.select("import_id").distinct(), "import_id", "left_semi")
-            self._refresh_daily(touched)
-            self._replace_files(ingest.row_verdicts(touched), self.verdicts_path)
-            fresh = self.verdicts().join(batch.select("import_id").distinct(), "import_id", "left_semi")
-            self._replace_files(ingest.line_counts(fresh), self.counts_path)
-
-    def _replace_files(self, rows: DataFrame, path: str) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("import_id").parquet(path)
-
-    def _refresh_daily(self, lines: DataFrame) -> None:
+        if batch.isEmpty():
+            return
+        self._write(batch.select(*UPLOAD_SCHEMA.fieldNames()), batch_id, self.lines_path)
+        touched = self._lines_of_batch(batch_id)
+        self._write(self._daily(flat.distinct_lines(touched)), batch_id, self.daily_path)
+        self._write(ingest.row_verdicts(touched), batch_id, self.verdicts_path)
+        fresh = self.spark.read.parquet(self.verdicts_path).where(F.col("_batch") == batch_id)
+        self._write(ingest.line_counts(fresh), batch_id, self.counts_path)
+
+    def _lines_of_batch(self, batch_id: int) -> DataFrame:
+        """All lines of the files in this batch, those of earlier batches too."""
+        lines = self.spark.read.parquet(self.lines_path)
+        new = lines.where(F.col("_batch") == batch_id)
+        counts = _read(self.spark, self.counts_path)
+        if counts is not None:
+            files = new.select("import_id").distinct()
+            # Only batches that brought lines of these files are read again.
+            earlier = counts.where(F.col("_batch") != batch_id).join(files, "import_id", "left_semi").select("_batch").distinct()
+            numbers = [row["_batch"] for row in earlier.collect()]
+            if numbers:
+                new = new.unionByName(lines.where(F.col("_batch").isin(numbers)).join(files, "import_id", "left_semi"))
+        return new.drop("_batch")
+
+    def _daily(self, lines: DataFrame) -> DataFrame:
         valid = flat.valid_flat_rows(lines.withColumn("seq", F.lit(0))).where(F.col("sale_date").isNotNull())
-        partials = valid.groupBy(ORG, "import_id", "sale_date").agg(
+        return valid.groupBy(ORG, "import_id", "sale_date").agg(
             F.count(F.lit(1)).alias("records"),
             F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
             F.sum("orders").cast("bigint").alias("orders"),
             F.sum("cancelled").cast("bigint").alias("cancelled"),
         )
-        self._replace_files(partials, self.daily_path)
 
     def add_imports(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "_batch"
-        ).parquet(self.imports_path)
+        self._write(batch, batch_id, self.imports_path)
 
 
 def start_intake(

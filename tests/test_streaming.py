@@ -37,3 +37,17 @@ def test_batches_in_any_order_equal_the_batch_import(spark, sf0001, scratch_dir,
     found = landing.imported_lines(state, t.sales_orders, t.customers, t.products)
     wanted = ingest.replay(uploads, t.dataset_imports, t.sales_orders, t.customers, t.products).select(*ingest.PUBLIC_LINE_COLUMNS)
     assert found.count() == wanted.count() > 0 and found.exceptAll(wanted).count() == 0
+
+
+def files_of_one_batch(spark, folder, scratch_dir, table):
+    """How many files a batch leaves in a state table when it brings 400 sales files of one line each, made up for the test."""
+    line = Tables(spark, folder).sales_uploads.where("Date rlike '^[0-9]{4}-' and Orders > Cancelled").limit(1)
+    many = line.withColumn("import_id", F.explode(F.sequence(F.lit(1), F.lit(400)).cast("array<string>")))
+    state = landing.LandingState(spark, f"{scratch_dir}/state")
+    state.add_lines(many, 0)
+    assert getattr(state, table)().count() == 400
+    return len(spark.read.parquet(f"{state.state_dir}/{table}").inputFiles())
+
+
+def test_daily_totals_of_many_files_take_few_files(spark, sf0001, scratch_dir):
+    assert files_of_one_batch(spark, sf0001, scratch_dir, "daily") <= 8
