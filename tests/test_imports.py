@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from bizlens.catalog import read_table
+from bizlens.catalog import Tables, read_table
 from bizlens.operators import ingest
 from bizlens.sources import export
 
@@ -114,3 +114,10 @@ def test_purge_leaves_other_tenants_alone(spark):
     gone = spark.createDataFrame([("a",)], "organization_id string")
     left = ingest.purge_tenants({"customers": table}, gone)["customers"]
     assert sorted((r.organization_id or "", r.n) for r in left.collect()) == [("", 3), ("b", 2), ("b", 2)]
+
+
+def test_replay_parses_uploads_once(spark, sf0001):
+    t = Tables(spark, sf0001)
+    lines = ingest.replay(t.sales_uploads, t.dataset_imports, t.sales_orders, t.customers, t.products)
+    # What comes after the parsing reads its result, not the uploads.
+    assert lines.count() > 0 and not any("sales_uploads" in path for path in lines.inputFiles())
