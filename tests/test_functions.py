@@ -72,3 +72,12 @@ def test_title_case_twice_changes_nothing(spark):
     once = rows.select(text.title_case(text.nfkc("x")).alias("x"))
     twice = once.select(text.title_case(text.nfkc("x")).alias("x"))
     assert once.collect() == twice.collect() and once.collect()[1].x == "O'Neil 3M"
+
+
+def test_strip_ws_removes_what_python_strips_without_a_pattern(spark):
+    # Every character of the basic plane around a word, surrogates aside.
+    texts = [f"{chr(i)} a b{chr(i)}\n" for i in range(1, 0xFFFF) if not 0xD800 <= i < 0xE000] + ["", " \t\u3000"]
+    df = spark.createDataFrame([(x,) for x in texts], "s string").select("s", strip_ws("s").alias("t"))
+    assert all(r.t == r.s.strip() for r in df.collect())
+    # Patterns took most of the time of parsing a file.
+    assert "regexp" not in df._jdf.queryExecution().optimizedPlan().toString()
