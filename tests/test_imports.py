@@ -6,6 +6,7 @@ import datetime as dt
 
 from bizlens.catalog import Tables, read_table
 from bizlens.operators import ingest
+from bizlens.plans import imports as jobs
 from bizlens.sources import export
 
 CSV = "text/csv"
@@ -121,3 +122,10 @@ def test_replay_parses_uploads_once(spark, sf0001):
     lines = ingest.replay(t.sales_uploads, t.dataset_imports, t.sales_orders, t.customers, t.products)
     # What comes after the parsing reads its result, not the uploads.
     assert lines.count() > 0 and not any("sales_uploads" in path for path in lines.inputFiles())
+
+
+def test_imported_customers_do_not_parse_uploads_again(spark, sf0001):
+    t = Tables(spark, sf0001)
+    found = jobs.imported_customers(spark, sf0001)
+    assert found.columns[:2] == ["organization_id", "company_name"]
+    assert not set(found.inputFiles()) & set(t.sales_uploads.inputFiles())
