@@ -51,3 +51,7 @@ def files_of_one_batch(spark, folder, scratch_dir, table):
 
 def test_daily_totals_of_many_files_take_few_files(spark, sf0001, scratch_dir):
     assert files_of_one_batch(spark, sf0001, scratch_dir, "daily") <= 8
+
+
+def test_parsed_lines_of_many_files_take_few_files(spark, sf0001, scratch_dir):
+    assert files_of_one_batch(spark, sf0001, scratch_dir, "verdicts") <= 8
