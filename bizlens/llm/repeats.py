@@ -7,12 +7,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.catalog import read_table
 from bizlens.llm.cells import bit_words, cell_count, with_membership
-from bizlens.session import pin
+from bizlens.session import pin, store
 
 LENGTH = 100
 SEED = 32
@@ -91,10 +91,10 @@ def list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the listed stretches of each text."""
-    names = ["doc_id", "start", "windows", "anchor", "crowded", "passage"]
+    """The bytes of the listed stretches of each text that has any."""
+    names = ["doc_id", "start", "windows", "anchor", "passage"]
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in batch.filter(batch["parts"].is_valid()).to_pylist():
             text = row["text"].encode()
             parts = [(row["doc_id"], *x.values(), text[x["start"] : x["start"] + x["windows"] + LENGTH - 1]) for x in row["parts"]]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*parts)], names)
@@ -179,28 +179,34 @@ def remove_repeats(docs: DataFrame, task_passages: int = 2000) -> DataFrame:
     last_cell = cell_count(repeated.count()) - 1
     cell = F.col("anchor").bitwiseAND(last_cell)
     likely = with_membership(listed.withColumn("cell", cell), bit_words(repeated.select(cell.alias("cell"))), "cell", "likely")
-    shared = pin(likely.where("likely").drop("cell", "likely").join(repeated.hint("rebalance"), "anchor"))
+    shared = store(likely.where("likely").drop("cell", "likely").join(repeated.hint("rebalance"), "anchor"), "stretches")
     place = F.struct("doc_id", "start")
     firsts = shared.groupBy("anchor", "content").agg(
         F.min(place).alias("first"), F.any_value("windows").alias("windows"), F.count("*").alias("times")
     )
     contents = shared.select("anchor", "content").distinct().groupBy("anchor").agg(F.count("*").alias("contents"))
-    firsts = pin(firsts.join(contents.hint("rebalance"), "anchor"))
+    firsts = store(firsts.join(contents.hint("rebalance"), "anchor"), "contents")
     again = shared.join(firsts.where("times > 1").select("anchor", "content", "first").hint("rebalance"), ["anchor", "content"])
     again = again.where(place != F.col("first")).select("doc_id", "start", "windows")
-    crowded = (F.col("contents") > task_passages).alias("crowded")
-    mixed = firsts.where("contents > 1").select("first.doc_id", F.struct("first.start", "windows", "anchor", crowded).alias("part"))
-    parts = mixed.groupBy("doc_id").agg(F.collect_list("part").alias("parts"))
-    passages = pin(
-        known.join(parts, "doc_id").mapInArrow(
-            cut_out, "doc_id long, start long, windows long, anchor long, crowded boolean, passage binary"
-        )
-    )
-    tasks = mixed.where("not part.crowded").count() // task_passages + 1
-    later = passages.where("not crowded").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task")).applyInArrow(
+    crowded = F.col("contents") > task_passages
+
+    def passages(chosen: Column) -> DataFrame:
+        parts = firsts.where(chosen).select("first.doc_id", F.struct("first.start", "windows", "anchor").alias("part"))
+        parts = parts.groupBy("doc_id").agg(F.collect_list("part").alias("parts"))
+        # All joins take the same rows of `texts`, so that Spark shuffles the texts once for all of them.
+        needed = F.when(F.col("parts").isNotNull(), F.col("text")).alias("text")
+        found = texts.join(parts, "doc_id", "left").select("doc_id", needed, "parts")
+        return found.mapInArrow(cut_out, "doc_id long, start long, windows long, anchor long, passage binary")
+
+    mixed = firsts.where("contents > 1").agg(F.count_if(~crowded).alias("few"), F.count_if(crowded).alias("many")).first()
+    tasks = mixed["few"] // task_passages + 1
+    later = passages((F.col("contents") > 1) & ~crowded).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task")).applyInArrow(
         later_windows, "doc_id long, start long, windows long"
     )
-    spans = again.union(later).union(later_equal_windows(passages.where("crowded"))).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    spans = again.union(later)
+    if mixed["many"]:
+        spans = spans.union(later_equal_windows(passages((F.col("contents") > 1) & crowded)))
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     return texts.join(spans, "doc_id", "left").mapInArrow(
         remove_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

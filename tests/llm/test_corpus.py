@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from plans import fixed_plans
 from bizlens.llm import (
     bpe, components, exact_dedup, language, licenses, line_dedup, mixing, repeats, sharding, shingle_join, vectors,
 )
@@ -223,3 +224,9 @@ def test_passages_around_a_common_line(spark, monkeypatch):
             seen.add(window)
         assert found[i].kept == bytes(x for x, out in zip(text.encode(), gone) if not out)
     assert sum(r.n_removed > 0 for r in found.values()) >= 49
+
+
+def test_texts_are_shuffled_once_to_remove_passages(docs):
+    with fixed_plans(docs.sparkSession) as plan:
+        shown = plan(repeats.remove_repeats(docs.repartition(3)))
+    assert "ReusedExchange [doc_id" in shown
