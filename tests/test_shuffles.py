@@ -16,3 +16,10 @@ def test_items_meet_orders_and_products_alone(spark, sf0001):
     t = Tables(spark, sf0001)
     fact = sales.sales_fact(t.sales_orders, t.sales_order_items, t.products, t.customers)
     assert joins_above(fact, "discount_amount") == 2
+
+
+def test_a_searched_dashboard_joins_the_sales_once(spark, sf0001, monkeypatch):
+    calls, fact = [], sales.sales_fact
+    monkeypatch.setattr(sales, "sales_fact", lambda *args: calls.append(args) or fact(*args))
+    reports.searched_dashboard(Tables(spark, sf0001), dt.date(2026, 1, 1), dt.date(2026, 12, 31), "or")
+    assert len(calls) == 1
