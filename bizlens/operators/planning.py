@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.numeric import money, ratio
+from bizlens.session import store
 
 ORG = "organization_id"
 
@@ -55,7 +56,7 @@ def stock_replenishment(products: DataFrame, stock: DataFrame, fact: DataFrame,
     """
     if lookback < 1 or cover < 0:
         raise ValueError("lookback must be at least 1 day and cover not negative")
-    daily = fact.groupBy(ORG, "product_id", "order_date").agg(F.sum("quantity").alias("quantity"))
+    daily = store(fact.groupBy(ORG, "product_id", "order_date").agg(F.sum("quantity").alias("quantity")), "daily-units")
     last = daily.groupBy(ORG).agg(F.max("order_date").alias("last"))
     recent = daily.join(last, ORG).where(F.date_diff("last", "order_date") < lookback)
     sold = recent.groupBy(ORG, "product_id").agg(F.sum("quantity").alias("sold"))

@@ -8,11 +8,11 @@ from bizlens.catalog import Tables
 from bizlens.functions.numeric import sql_ratio
 from bizlens.operators import planning, sales
 from bizlens.plans.model import FACT_SQL
-from bizlens.session import pin
+from bizlens.session import store
 
 
 def _fact(t: Tables) -> DataFrame:
-    return pin(sales.sales_fact(t.sales_orders, t.sales_order_items, t.products, t.customers))
+    return sales.sales_fact(t.sales_orders, t.sales_order_items, t.products, t.customers)
 
 
 CUSTOMER_RETENTION_SQL = f"""
@@ -31,7 +31,7 @@ FROM g LEFT JOIN a USING (organization_id, cohort, month)
 
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers of each first month buy again in every later one."""
-    return planning.customer_retention(_fact(Tables(spark, folder)))
+    return planning.customer_retention(store(_fact(Tables(spark, folder)), "sales-fact"))
 
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
@@ -49,7 +49,7 @@ JOIN s sb ON sb.organization_id = p.organization_id AND sb.product_id = product_
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that customers order together, and how far beyond chance."""
-    return planning.products_bought_together(_fact(Tables(spark, folder)))
+    return planning.products_bought_together(store(_fact(Tables(spark, folder)), "sales-fact"))
 
 
 STOCK_REPLENISHMENT_SQL = f"""

@@ -18,6 +18,13 @@ def test_items_meet_orders_and_products_alone(spark, sf0001):
     assert joins_above(fact, "discount_amount") == 2
 
 
+def test_only_daily_units_are_kept_for_reordering(spark, sf0001, monkeypatch):
+    kept, store = [], planning.store
+    monkeypatch.setattr(planning, "store", lambda df, kind: kept.append(df.columns) or store(df, kind))
+    assert planning_jobs.stock_replenishment(spark, sf0001).count() > 0
+    assert kept == [["organization_id", "product_id", "order_date", "quantity"]]
+
+
 def test_a_searched_dashboard_joins_the_sales_once(spark, sf0001, monkeypatch):
     calls, fact = [], sales.sales_fact
     monkeypatch.setattr(sales, "sales_fact", lambda *args: calls.append(args) or fact(*args))
