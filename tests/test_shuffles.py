@@ -30,3 +30,9 @@ def test_a_searched_dashboard_joins_the_sales_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(sales, "sales_fact", lambda *args: calls.append(args) or fact(*args))
     reports.searched_dashboard(Tables(spark, sf0001), dt.date(2026, 1, 1), dt.date(2026, 12, 31), "or")
     assert len(calls) == 1
+
+
+def test_uploaded_lines_are_not_sorted_before_they_are_shuffled(spark, sf0001):
+    with fixed_plans(spark) as plan:
+        before_shuffle = plan(ingest.row_verdicts(Tables(spark, sf0001).sales_uploads)).rpartition("Exchange")[2]
+    assert "Scan" in before_shuffle and "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
