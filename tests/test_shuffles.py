@@ -36,3 +36,10 @@ def test_uploaded_lines_are_not_sorted_before_they_are_shuffled(spark, sf0001):
     with fixed_plans(spark) as plan:
         before_shuffle = plan(ingest.row_verdicts(Tables(spark, sf0001).sales_uploads)).rpartition("Exchange")[2]
     assert "Scan" in before_shuffle and "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_imported_lines_look_up_customers_and_products_once(spark, sf0001):
+    t = Tables(spark, sf0001)
+    lines = ingest.replay(t.sales_uploads, t.dataset_imports, t.sales_orders, t.customers, t.products)
+    # The longest way leads through the files, the stored customers, then both lookups of the lines.
+    assert joins_above(lines, "line_no") == 4
