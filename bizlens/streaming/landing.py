@@ -7,9 +7,9 @@ micro-batch into state tables under a state folder with `foreachBatch`:
 * `lines/`: upload lines by batch; readers keep one row per (import_id, line_no), so a line
   delivered twice counts once.
 * `imports/`: import-log rows by batch; readers keep one row per import id.
-* `daily/`: revenue totals per (tenant, file, sale date) of the file's valid lines.
 * `verdicts/` and `counts/`: the parsed and checked lines of each file, and how many there
   are by verdict.
+* `daily/`: revenue totals per (tenant, file, sale date) of the file's valid lines.
 
 The last three hold, by batch, all that is known of the files that the batch touched; of each file
 readers take the newest batch. So a batch writes a few files, however many sales files it brings,
@@ -24,8 +24,9 @@ nothing; progress lives in each query's checkpoint folder.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,9 +107,11 @@ class LandingState:
             return
         self._write(batch.select(*UPLOAD_SCHEMA.fieldNames()), batch_id, self.lines_path)
         touched = self._lines_of_batch(batch_id)
-        self._write(self._daily(flat.distinct_lines(touched)), batch_id, self.daily_path)
-        self._write(ingest.row_verdicts(touched), batch_id, self.verdicts_path)
+        # An import takes an empty measure for 0; for the daily totals it is missing.
+        measured = reduce(Column.__and__, [F.coalesce(F.col(x) != "", F.lit(False)) for x in ("Revenue", "Orders", "Cancelled")])
+        self._write(ingest.row_verdicts(touched.withColumn("_measured", measured)), batch_id, self.verdicts_path)
         fresh = self.spark.read.parquet(self.verdicts_path).where(F.col("_batch") == batch_id)
+        self._write(self._daily(fresh), batch_id, self.daily_path)
         self._write(ingest.line_counts(fresh), batch_id, self.counts_path)
 
     def _lines_of_batch(self, batch_id: int) -> DataFrame:
@@ -125,9 +128,9 @@ class LandingState:
                 new = new.unionByName(lines.where(F.col("_batch").isin(numbers)).join(files, "import_id", "left_semi"))
         return new.drop("_batch")
 
-    def _daily(self, lines: DataFrame) -> DataFrame:
-        valid = flat.valid_flat_rows(lines.withColumn("seq", F.lit(0))).where(F.col("sale_date").isNotNull())
-        return valid.groupBy(ORG, "import_id", "sale_date").agg(
+    def _daily(self, verdicts: DataFrame) -> DataFrame:
+        valid = verdicts.where("_measured").dropna(subset=["order_date", "revenue", "orders", "cancelled"])
+        return valid.groupBy(ORG, "import_id", F.col("order_date").alias("sale_date")).agg(
             F.count(F.lit(1)).alias("records"),
             F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
             F.sum("orders").cast("bigint").alias("orders"),

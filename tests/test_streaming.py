@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from bizlens.catalog import Tables
-from bizlens.operators import ingest
+from bizlens.operators import flat, ingest
 from bizlens.streaming import landing
 
 
@@ -55,3 +55,19 @@ def test_daily_totals_of_many_files_take_few_files(spark, sf0001, scratch_dir):
 
 def test_parsed_lines_of_many_files_take_few_files(spark, sf0001, scratch_dir):
     assert files_of_one_batch(spark, sf0001, scratch_dir, "verdicts") <= 8
+
+
+def test_a_batch_sorts_out_copies_of_its_lines_once(spark, sf0001, scratch_dir, monkeypatch):
+    calls = []
+    once = flat.distinct_lines
+    for module in (flat, ingest):
+        monkeypatch.setattr(module, "distinct_lines", lambda lines: calls.append(1) or once(lines))
+    state = landing.LandingState(spark, f"{scratch_dir}/state")
+    uploads = Tables(spark, sf0001).sales_uploads
+    state.add_lines(uploads, 0)
+    assert len(calls) == 1
+    valid = flat.valid_flat_rows(once(uploads).withColumn("seq", F.lit(0))).where("sale_date is not null")
+    columns = ["import_id", "sale_date", "revenue", "orders", "cancelled"]
+    wanted = valid.groupBy("import_id", "sale_date").agg(*[F.sum(x).cast(t).alias(x) for x, t in (("revenue", "decimal(38,6)"), ("orders", "long"), ("cancelled", "long"))])
+    found = state.daily().select(*columns)
+    assert found.count() == wanted.count() > 0 and found.exceptAll(wanted.select(*columns)).count() == 0
