@@ -203,4 +203,4 @@ def imported_lines(state: LandingState, orders: DataFrame, customers: DataFrame,
     if verdicts is None or imports is None:
         return state.spark.createDataFrame([], LINES)
     outcomes = ingest.import_outcomes(counts, imports, orders)
-    return ingest.order_lines(verdicts, outcomes, customers, products).select(*ingest.PUBLIC_LINE_COLUMNS)
+    return ingest.order_lines(verdicts, outcomes, customers, products, keep_live=True).select(*ingest.PUBLIC_LINE_COLUMNS)

@@ -75,6 +75,33 @@ def test_replay_modes(spark):
     assert (fv["i5"].rows, fv["i5"].accepted_lines, fv["i5"].skipped_lines) == (2, 1, 1)
 
 
+def test_kept_live_lines_change_nothing(spark):
+    ts = dt.datetime(2026, 1, 1)
+    imports = _imports(spark, [
+        ("i1", "t", "a.csv", CSV, 10, b"Date", "append", "completed", ts, 1, 1),
+        ("i2", "t", "b.csv", CSV, 10, b"Date", "append", "completed", ts, 1, 1),
+        ("i3", None, "c.csv", CSV, 10, b"Date", "append", "completed", ts, 1, 1),
+    ])
+    # Made up for the test: no line number, no region, no tenant, and stored names that repeat or lack their values.
+    uploads = spark.createDataFrame([
+        _line("i1", None, "2026-08-03", "250", "5", "0", region=None),
+        _line("i1", 2, "2026-08-03", "", "5", "1", region="East"),
+        _line("i2", 2, "2026-08-04", "100", "3", "0", customer="Known", product="Known"),
+        _line("i2", 2, "2026-08-04", "100", "3", "0", customer="Known", product="Known"),
+        _line("i2", 3, "2026-08-04", "100", "3", "3", customer=None),
+        (None, *_line("i3", 2, "2026-08-04", "100", "3", "0")[1:]),
+    ], UPLOAD_COLS)
+    orders = spark.createDataFrame([("t", "o1")], "organization_id string, id string")
+    customers = spark.createDataFrame(
+        [("t", "c2", "Known", "West"), ("t", "c1", "Known", None), ("t", "c3", None, "West")], "organization_id string, id string, company_name string, region string"
+    )
+    products = spark.createDataFrame([("t", "p1", "Known", None), ("t", "p2", None, None)], "organization_id string, id string, name string, unit_cost decimal(14,2)")
+    verdicts = ingest.screened_verdicts(uploads, imports)
+    outcomes = ingest.import_outcomes(ingest.line_counts(verdicts), imports, orders)
+    plain, kept = (sorted(map(str, ingest.order_lines(verdicts, outcomes, customers, products, keep_live=x).collect())) for x in (False, True))
+    assert len(plain) == 3 and kept == plain
+
+
 def test_import_writes_its_results(spark, scratch_dir):
     ts = dt.datetime(2026, 1, 1)
     imports = _imports(spark, [

@@ -39,6 +39,16 @@ def test_batches_in_any_order_equal_the_batch_import(spark, sf0001, scratch_dir,
     assert found.count() == wanted.count() > 0 and found.exceptAll(wanted).count() == 0
 
 
+def test_imported_lines_take_the_parsed_lines_once(spark, sf0001, scratch_dir):
+    t = Tables(spark, sf0001)
+    state = landing.LandingState(spark, f"{scratch_dir}/state")
+    state.add_lines(t.sales_uploads, 0)
+    state.add_imports(t.dataset_imports, 0)
+    lines = landing.imported_lines(state, t.sales_orders, t.customers, t.products)
+    # Live lines have been picked from the parsed ones; all that follows starts from these.
+    assert lines.count() > 0 and not any(path.startswith(f"file://{state.verdicts_path}") for path in lines.inputFiles())
+
+
 def files_of_one_batch(spark, folder, scratch_dir, table):
     """How many files a batch leaves in a state table when it brings 400 sales files of one line each, made up for the test."""
     line = Tables(spark, folder).sales_uploads.where("Date rlike '^[0-9]{4}-' and Orders > Cancelled").limit(1)
