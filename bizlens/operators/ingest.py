imported_products: find the lines of live files without shuffling all

Symptom: imported_products shuffled every accepted line a second time only to find the lines of live files.
Evidence: Over tables of ten times sf0.1 one join moved 2.3 million lines (72 MB) to meet 246 live files, because Spark didn't know that these are few.
Fix: order_lines writes the live files first, so their size is known; above the session's broadcast threshold Spark still shuffles both sides as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 927 -> 870 s, shuffle 2.83 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4299 -> 3743 s, shuffle 19.09 -> 12.80 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 6.15 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 933 -> 858 s, shuffle 2.82 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -225,6 +225,8 @@ def order_lines(
     these are picked from the verdicts once and written for all three; that pays where all columns are used.
     """
     live = outcomes.where("_live").select(ORG, "import_id", "_pos", F.col("created_at").alias("_created_at"), "_base_survives")
+    # Written first so that Spark knows its size: while it is small, lines find their file without being shuffled.
+    live = store(live, "live-files")
     lines = verdicts.where(F.col("verdict") == "accepted").join(live, [ORG, "import_id"])
     quantity = (F.col("orders") - F.col("cancelled")).cast("bigint")
     lines = lines.withColumn("quantity", quantity).withColumn(

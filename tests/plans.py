@@ -19,9 +19,9 @@ def joins_above(df, column: str) -> int:
 
 
 @contextmanager
-def fixed_plans(spark):
-    """Plans as they run, without changes on the way and without broadcasts."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+def fixed_plans(spark, broadcast_up_to="-1"):
+    """Plans as they run, without changes on the way and, by default, without broadcasts."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": broadcast_up_to}
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

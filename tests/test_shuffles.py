@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from plans import fixed_plans, joins_above
 
 from bizlens.catalog import Tables
 from bizlens.operators import ingest, planning, sales
+from bizlens.plans import imports, reports
 from bizlens.plans import planning as planning_jobs
-from bizlens.plans import reports
 
 
 def test_items_meet_orders_and_products_alone(spark, sf0001):
@@ -43,3 +44,9 @@ def test_imported_lines_look_up_customers_and_products_once(spark, sf0001):
     lines = ingest.replay(t.sales_uploads, t.dataset_imports, t.sales_orders, t.customers, t.products)
     # The longest way leads through the files, the stored customers, then both lookups of the lines.
     assert joins_above(lines, "line_no") == 4
+
+
+def test_imported_lines_are_not_shuffled_to_find_the_few_live_files(spark, sf0001):
+    with fixed_plans(spark, broadcast_up_to="10k") as plan:
+        products = plan(imports.imported_products(spark, sf0001))
+    assert "Join" in products and not re.search(r"hashpartitioning\(organization_id#\d+, import_id#\d+, \d+\)", products)
