post_import_kpis: don't shuffle business tables to empty few tenants

Symptom: post_import_kpis shuffled every business table whole, all rows of a tenant into one task, and all accepted lines three times.
Evidence: Over tables of ten times sf0.1 the tables took 173 MB of shuffle to take out the rows of 33 tenants; finding the lines of live files took 242 MB.
Fix: apply_import writes the emptied tenants first, so Spark knows how few they are; lines of live files are picked once for all steps (keep_live). Above the session's broadcast threshold both sides are shuffled as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1381 -> 1226 s, shuffle 7.21 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.30 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 383 -> 383 MB; at 6 GB of input CPU 6549 -> 4963 s, shuffle 51.92 -> 19.57 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 7.74 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 440 -> 403 MB; with hot keys, at 1 GB of input CPU 1441 -> 1185 s, shuffle 7.13 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.29 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 421 -> 421 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bizlens.catalog import Tables
 from bizlens.operators import ingest
-from bizlens.session import pin
+from bizlens.session import pin, store
 from bizlens.sources.export import write_tables
 
 ORG = "organization_id"
@@ -64,8 +64,10 @@ def apply_import(tables: dict[str, DataFrame], uploads: DataFrame, imports: Data
     """
     verdicts = pin(ingest.screened_verdicts(uploads, imports))
     outcomes = pin(ingest.import_outcomes(ingest.line_counts(verdicts), imports, tables["sales_orders"]))
-    lines = pin(ingest.order_lines(verdicts, outcomes, tables["customers"], tables["products"]))
-    left = ingest.purge_tenants(tables, outcomes.where("not _base_survives").select(ORG))
+    lines = pin(ingest.order_lines(verdicts, outcomes, tables["customers"], tables["products"], keep_live=True))
+    # Written so that Spark knows how few tenants these are, and shuffles no table to take their rows out.
+    emptied = store(outcomes.where("not _base_survives").select(ORG).distinct(), "emptied-tenants")
+    left = ingest.purge_tenants(tables, emptied)
     for name, records in ingest.complete_records(ingest.business_records(lines, tables["customers"], tables["products"]), F.current_timestamp()).items():
         if name in left:
             left[name] = left[name].unionByName(records, allowMissingColumns=True)

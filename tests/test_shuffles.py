@@ -7,10 +7,11 @@ import re
 
 from plans import fixed_plans, joins_above
 
-from bizlens.catalog import Tables
+from bizlens.catalog import BUSINESS_TABLES, Tables
 from bizlens.operators import ingest, planning, sales
 from bizlens.plans import imports, reports
 from bizlens.plans import planning as planning_jobs
+from bizlens.sources.store import apply_import
 
 
 def test_items_meet_orders_and_products_alone(spark, sf0001):
@@ -50,3 +51,16 @@ def test_imported_lines_are_not_shuffled_to_find_the_few_live_files(spark, sf000
     with fixed_plans(spark, broadcast_up_to="10k") as plan:
         products = plan(imports.imported_products(spark, sf0001))
     assert "Join" in products and not re.search(r"hashpartitioning\(organization_id#\d+, import_id#\d+, \d+\)", products)
+
+
+def test_tables_are_not_shuffled_to_take_out_the_few_emptied_tenants(spark, sf0001):
+    t, written = Tables(spark, sf0001), {}
+
+    class Versions:
+        def publish(self, tables):
+            written.update(tables)
+
+    with fixed_plans(spark, broadcast_up_to="10k") as plan:
+        apply_import({name: getattr(t, name) for name in BUSINESS_TABLES}, t.sales_uploads, t.dataset_imports, Versions())
+        transactions = plan(written["finance_transactions"])
+    assert "LeftAnti" in transactions and "SortMergeJoin" not in transactions
